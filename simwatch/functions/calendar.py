@@ -35,9 +35,20 @@ def format_day(day: Column | str, pattern: str = DAY_PATTERN) -> Column:
     return F.date_format(_c(day), pattern)
 
 
-def parse_utc(text: Column | str, pattern: str = UTC_TEXT_PATTERN) -> Column:
-    """Parse platform timestamps (UTC, ``yyyyMMddHHmmss``) as timezone-free values."""
-    return F.try_to_timestamp(_c(text), F.lit(pattern)).cast("timestamp_ntz")
+def parse_utc(text: Column | str) -> Column:
+    """Parse platform timestamps (UTC, ``yyyyMMddHHmmss``) as timezone-free values.
+
+    The fields are assembled directly, never through the session time zone,
+    so a wall-clock time inside a daylight-saving gap is kept as written.
+    Malformed or impossible values give null.
+    """
+    t = _c(text)
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).try_cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
+    return F.when(t.rlike(r"^[0-9]{14}$"), ts)
 
 
 def file_day(day: Column | str, lag_days: int = FILE_LAG_DAYS) -> Column:
