@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
     s = (SparkSession.builder.master("local[4]")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "8g")
          .config("spark.checkpoint.dir", str(ckpt))
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
