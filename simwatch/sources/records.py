@@ -44,7 +44,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Returns ``file_name, line, day, fields, reason``; ``reason`` is null for
     well-formed lines.
     """
-    split = lines.select("file_name", "line", split_fields("line").alias("fields"))
+    # The split array comes out of a generator so that filters on the fields
+    # cannot be pushed below it: every line is split exactly once, instead of
+    # once per predicate that reads a field.
+    split = lines.select("file_name", "line", F.explode(F.array(split_fields("line"))).alias("fields"))
     return split.select("file_name", "line", _day(layout).alias("day"), "fields",
                         _reason(F.col("fields"), layout).alias("reason"))
 
@@ -99,7 +102,7 @@ def load_account_snapshot(lines: DataFrame) -> DataFrame:
 
 def load_customer_directory(lines: DataFrame) -> DataFrame:
     """``customer_name, operator_id`` from directory lines with 8 or more fields."""
-    fields = split_fields("line")
+    fields = F.explode(F.array(split_fields("line")))
     return (lines.select(fields.alias("fields"))
             .where(F.size("fields") >= CUSTOMER_DIRECTORY.min_fields)
             .select(*[field(F.col("fields"), p).alias(n) for p, n, _ in CUSTOMER_DIRECTORY.fields]))
