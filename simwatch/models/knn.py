@@ -39,14 +39,14 @@ def local_top_k(k: int):
             return pd.DataFrame({"qkey": pd.Series([], dtype="int64"), "qfeatures": pd.Series([], dtype=object),
                                  "dist": pd.Series([], dtype="float64"), "tkey": pd.Series([], dtype="int64"),
                                  "label": pd.Series([], dtype="float64")})
-        q = np.vstack(queries["features"].to_numpy()).astype(np.float64)
-        t = np.vstack(train["features"].to_numpy()).astype(np.float64)
+        q = np.vstack(queries["qfeatures"].to_numpy()).astype(np.float64)
+        t = np.vstack(train["tfeatures"].to_numpy()).astype(np.float64)
         tkeys = train["tkey"].to_numpy()
         labels = train["label"].to_numpy()
         kk = min(k, len(t))
         out_q, out_f, out_d, out_t, out_l = [], [], [], [], []
         qkeys = queries["qkey"].to_numpy()
-        qfeat = queries["features"].to_numpy()
+        qfeat = queries["qfeatures"].to_numpy()
         for s in range(0, len(q), CHUNK):
             block = q[s:s + CHUNK]
             d2 = ((block[:, None, :] - t[None, :, :]) ** 2).sum(axis=2)
@@ -69,9 +69,11 @@ def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, block_rows: i
     ``training`` has ``features`` and ``label``; ``queries`` has ``features``.
     Returns ``features, vote_share``.
     """
-    train = training.select("features", "label").withColumn(
-        "tkey", F.xxhash64(F.lit("knn-train"), "features", "label"))
-    q = queries.select("features").distinct().withColumn("qkey", F.xxhash64(F.lit("knn-query"), "features"))
+    # Fresh column names on each side: both inputs may descend from one table.
+    train = training.select(F.col("features").alias("tfeatures"), F.col("label").alias("label")).withColumn(
+        "tkey", F.xxhash64(F.lit("knn-train"), "tfeatures", "label"))
+    q = (queries.select(F.col("features").alias("qfeatures")).distinct()
+         .withColumn("qkey", F.xxhash64(F.lit("knn-query"), "qfeatures")))
     n_t = train.count()
     n_q = q.count()
     bt = max(1, math.ceil(n_t / block_rows))
@@ -112,8 +114,11 @@ class KNNModel(Model, MLWritable, MLReadable):
         self.training = training
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        votes = knn_vote(self.training, dataset, self.getOrDefault(self.k))
-        out = dataset.join(votes, "features", "left")
+        votes = knn_vote(self.training, dataset, self.getOrDefault(self.k)).select(
+            F.col("features").alias("_knn_features"), "vote_share").alias("_knn_votes")
+        rows = dataset.alias("_knn_rows")
+        out = rows.join(votes, F.col("_knn_rows.features") == F.col("_knn_votes._knn_features"), "left").select(
+            "_knn_rows.*", "_knn_votes.vote_share")
         return out.withColumn("prediction", F.when(F.col("vote_share") >= 0.5, 1.0).otherwise(0.0))
 
     def write(self) -> MLWriter:

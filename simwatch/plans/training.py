@@ -231,7 +231,8 @@ def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
     rows = p.labelled.withColumn("_row", F.xxhash64("iccid", "features", "label"))
     out = None
     for name, model in models.items():
-        before = suite.predict(model, rows).select("_row", "iccid", F.col("prediction").alias("prediction_before"))
+        before = (suite.predict(model, rows)
+                  .select("_row", "iccid", F.col("prediction").alias("prediction_before")).checkpoint())
         suite.save_model(model, f"{models_dir}/{name}")
         again = suite.load_model(name, f"{models_dir}/{name}")
         after = suite.predict(again, rows).select("_row", "iccid", F.col("prediction").alias("prediction_after"))
