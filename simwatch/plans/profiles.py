@@ -13,6 +13,7 @@ from simwatch.operators.panel import panel_columns, sliding_panels, weekly_panel
 from simwatch.operators.profile import PROFILE_COLUMNS, daily_profiles
 from simwatch.operators.sampling import cap_rows
 from simwatch.plans.feeds import TypedFeeds, read_typed_feeds
+from simwatch.plans.reports import logical_days
 from simwatch.session import run_dir
 from simwatch.sinks import files as sink
 from simwatch.sources import saved
@@ -29,10 +30,6 @@ def both_profiles(feeds: TypedFeeds) -> DataFrame:
                           feeds.directory, feeds.watchlist)
 
 
-def _profile_keys(df: DataFrame) -> list[tuple[str, dt.date]]:
-    return [(r["cohort"], r["day"]) for r in df.select("cohort", "day").distinct().collect()]
-
-
 def write_profiles(spark: SparkSession, profiles: DataFrame, table: str,
                    rerun_days: list[dt.date] | None = None) -> DataFrame:
     """Write profiles into a cohort/day partitioned table and read the table back.
@@ -69,7 +66,7 @@ def replace_day_output(spark: SparkSession, root: str) -> DataFrame:
     feeds = read_typed_feeds(spark, root)
     profiles = both_profiles(feeds)
     table = run_dir(spark, "profile-table")
-    days = sorted({r["day"] for r in profiles.select("day").distinct().collect()})
+    days = sorted(r["day"] for r in logical_days(spark, root).collect())
     write_profiles(spark, profiles, table, days)
     rerun = days[len(days) // 2:]
     again = profiles.where(F.col("day").isin(rerun))

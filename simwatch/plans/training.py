@@ -94,7 +94,7 @@ def reliable_normals(spark: SparkSession, root: str) -> DataFrame:
 
 def training_set(flagged: DataFrame, normal: DataFrame) -> DataFrame:
     """Rows with ``split``: training flagged cards and reliable normals, held-out flagged cards."""
-    split = fe.holdout_split(flagged, HOLDOUT_FRACTION, HOLDOUT_SEED).persist()
+    split = fe.holdout_split(flagged, HOLDOUT_FRACTION, HOLDOUT_SEED)
     train_flagged = split.where(F.col("side") == "train").drop("side")
     normals = reliable_normal_rows(train_flagged, normal)
     return (train_flagged.withColumn("split", F.lit("train"))
@@ -117,7 +117,9 @@ def prepare(spark: SparkSession, root: str) -> Prepared:
     """Checkpointed training set (lineage cut in the shared folder) and its parts."""
     shared_dir(spark)
     flagged, normal = labelled_panels(spark, root)
-    ts = training_set(flagged, normal).checkpoint()
+    # Repartitioning by card lets adaptive execution size the partitions of this
+    # bounded table, so iterative fits do not pay for many near-empty tasks.
+    ts = training_set(flagged, normal).repartition("iccid").checkpoint()
     return Prepared(ts.where(F.col("split") == "train").drop("split"),
                     ts.where(F.col("split") == "test").drop("split"),
                     flagged.unionByName(normal))

@@ -28,8 +28,10 @@ from simwatch.streaming.usage_totals import DELIVERED_NAME, stream_delivered_lin
 FEEDS = {"data": "DataUsage", "sms": "SMSUsage", "voice": "VoiceUsage"}
 
 
-def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder)
+def _delivered(spark: SparkSession, folder: str, file_days: list[dt.date]) -> DataFrame:
+    """Delivered files of the given file dates only (flat files or one folder per file)."""
+    globs = [f"{folder.rstrip('/')}/*_{d:%Y%m%d}_*" for d in file_days]
+    raw = spark.read.text(globs)
     name = F.regexp_extract(F.col("_metadata.file_path"), DELIVERED_NAME, 1)
     return raw.select(F.when(name != "", name).otherwise(F.col("_metadata.file_name")).alias("file_name"),
                       F.col("value").alias("line"))
@@ -38,7 +40,8 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
 def recompute_days(spark: SparkSession, source: str, days: list[dt.date], snapshot_lines: DataFrame,
                    directory_lines: DataFrame, watchlist: DataFrame, table: str) -> None:
     """Rebuild both cohorts' profiles of ``days`` from every delivered file and replace them."""
-    lines = _delivered(spark, source).withColumn(
+    file_days = [d + dt.timedelta(days=1) for d in days]
+    lines = _delivered(spark, source, file_days).withColumn(
         "_day", logical_day_of_file(file_date("file_name"))).where(F.col("_day").isin(days)).drop("_day")
     feed = F.get(F.split(F.col("file_name"), "_"), 2)
     data = load_data_usage(lines.where(feed == FEEDS["data"]))
