@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MODEL_NAMES = ("NB", "lr", "knn", "rf", "svc", "onesvm")
 MAX_TREE_DEPTH = 30
+TREE_BINS = 128
 FOREST_SEED = 42
 TREE_SEED = 7
 
@@ -66,13 +67,15 @@ def random_forest(trees: int = 10, features_per_split: str = "sqrt", seed: int =
                   min_leaf: int = 1) -> Pipeline:
     return _pipeline(RandomForestClassifier(
         featuresCol="fvec", labelCol="label", numTrees=trees, impurity="gini", maxDepth=MAX_TREE_DEPTH,
-        featureSubsetStrategy=features_per_split, minInstancesPerNode=min_leaf, bootstrap=True, seed=seed))
+        featureSubsetStrategy=features_per_split, minInstancesPerNode=min_leaf, bootstrap=True, seed=seed,
+        maxBins=TREE_BINS))
 
 
 def decision_tree(min_leaf: int = 1, seed: int = TREE_SEED) -> Pipeline:
     """Single Gini tree.  A minimum split size of 4 is approximated by a minimum leaf of 2."""
     return _pipeline(DecisionTreeClassifier(featuresCol="fvec", labelCol="label", impurity="gini",
-                                            maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=min_leaf, seed=seed))
+                                            maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=min_leaf, seed=seed,
+                                            maxBins=TREE_BINS))
 
 
 def fit_model(name: str, train: DataFrame, n_rows: int | None = None):
@@ -97,8 +100,25 @@ def fit_suite(train: DataFrame) -> dict[str, object]:
     return {name: fit_model(name, train, n) for name in MODEL_NAMES}
 
 
+def forest_vote(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Majority of tree votes, a tie going to flagged; ``score`` is the flagged vote share."""
+    forest = model.stages[-1]
+    out = model.stages[0].transform(rows)
+    votes = []
+    for i, tree in enumerate(forest.trees):
+        tree = (tree.copy().setFeaturesCol("fvec").setPredictionCol(f"_vote{i}")
+                .setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_prob{i}"))
+        out = tree.transform(out).drop(f"_raw{i}", f"_prob{i}")
+        votes.append(f"_vote{i}")
+    share = sum((F.col(v) for v in votes), F.lit(0.0)) / F.lit(float(len(votes)))
+    return (out.withColumn("score", share).drop(*votes, "fvec")
+            .withColumn("prediction", F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0)))
+
+
 def predict(model, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` and ``score`` (flagged probability, vote share or margin)."""
+    if isinstance(model, PipelineModel) and isinstance(model.stages[-1], RandomForestClassificationModel):
+        return forest_vote(model, rows)
     out = model.transform(rows)
     if isinstance(model, PipelineModel):
         out = out.withColumn("score", vector_to_array("probability")[1]).drop(

@@ -23,16 +23,27 @@ USAGE_RECORD_COLUMNS = ("feed", "day", "record_id", "iccid", "account_id", "plan
 
 # -- loaders ---------------------------------------------------------------
 
+def load_with_quarantine(spark: SparkSession, lines: DataFrame, layout, loader) -> DataFrame:
+    """Write the feed's rejected lines to a quarantine table, then return its typed records."""
+    path = run_dir(spark, f"quarantine-{layout.service}")
+    rec.rejected_lines(lines, layout).write.mode("overwrite").partitionBy("day").parquet(path)
+    return loader(lines)
+
+
 def load_data_usage(spark: SparkSession, root: str) -> DataFrame:
-    return rec.load_data_usage(FeedTables.read(spark, root).data_lines)
+    """Typed data records; rejected lines go to a quarantine table."""
+    return load_with_quarantine(spark, FeedTables.read(spark, root).data_lines, DATA_USAGE, rec.load_data_usage)
 
 
 def load_sms_usage(spark: SparkSession, root: str) -> DataFrame:
-    return rec.load_sms_usage(FeedTables.read(spark, root).sms_lines)
+    """Typed SMS records; rejected lines go to a quarantine table."""
+    return load_with_quarantine(spark, FeedTables.read(spark, root).sms_lines, SMS_USAGE, rec.load_sms_usage)
 
 
 def load_voice_usage(spark: SparkSession, root: str) -> DataFrame:
-    return rec.load_voice_usage(FeedTables.read(spark, root).voice_lines)
+    """Typed voice records; rejected lines go to a quarantine table."""
+    return load_with_quarantine(spark, FeedTables.read(spark, root).voice_lines, VOICE_USAGE,
+                                rec.load_voice_usage)
 
 
 def load_account_snapshot(spark: SparkSession, root: str) -> DataFrame:
