@@ -60,7 +60,7 @@ def l1_logistic(n_rows: int, C: float = 100.0, tol: float = 1e-4) -> Pipeline:
     """L1 logistic regression with C relative to the summed log-loss: regParam = 1 / (C n)."""
     return _pipeline(LogisticRegression(featuresCol="fvec", labelCol="label", elasticNetParam=1.0,
                                         regParam=1.0 / (C * max(n_rows, 1)), tol=tol,
-                                        standardization=False, maxIter=200))
+                                        standardization=False, maxIter=100))
 
 
 def random_forest(trees: int = 10, features_per_split: str = "sqrt", seed: int = FOREST_SEED,

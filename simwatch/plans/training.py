@@ -170,12 +170,22 @@ def decision_tree(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(suite.decision_tree().fit(p.train), p.test)
 
 
+def _every_model(spark: SparkSession, per_model: DataFrame, names=suite.MODEL_NAMES) -> DataFrame:
+    """One row per model name, also for models with no scored rows."""
+    models = spark.createDataFrame([(n,) for n in names], "model string")
+    return models.join(per_model, "model", "left")
+
+
 def detection_counts(predictions: DataFrame) -> DataFrame:
-    """Per model: share of rows predicted equal to their label, true positives, false negatives."""
-    return predictions.groupBy("model").agg(
+    """Per model: share of rows predicted equal to their label (null without rows),
+    true positives and false negatives."""
+    per = predictions.groupBy("model").agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("detection_rate"),
         F.sum(((F.col("label") == 1.0) & (F.col("prediction") == 1.0)).cast("long")).alias("true_pos"),
         F.sum(((F.col("label") == 1.0) & (F.col("prediction") == 0.0)).cast("long")).alias("false_neg"))
+    return _every_model(predictions.sparkSession, per).select(
+        "model", "detection_rate", F.coalesce("true_pos", F.lit(0)).alias("true_pos"),
+        F.coalesce("false_neg", F.lit(0)).alias("false_neg"))
 
 
 def _suite_predictions(models: dict, rows: DataFrame) -> DataFrame:
@@ -203,6 +213,8 @@ def report_rows(predictions: DataFrame) -> DataFrame:
     per = predictions.groupBy("model").agg(
         F.avg((F.col("prediction") == 1.0).cast("double")).alias("detection_rate"),
         F.count(F.lit(1)).cast("double").alias("held_out_rows"))
+    per = _every_model(predictions.sparkSession, per).select(
+        "model", "detection_rate", F.coalesce("held_out_rows", F.lit(0.0)).alias("held_out_rows"))
     return per.unpivot(["model"], ["detection_rate", "held_out_rows"], "metric", "value")
 
 
@@ -252,8 +264,7 @@ def score_panel(models: dict, rows: DataFrame) -> DataFrame:
         out = pred if out is None else out.unionByName(pred)
     agg = out.groupBy("model").agg(F.avg((F.col("prediction") == 1.0).cast("double")).alias("detection_rate"),
                                    F.count(F.lit(1)).alias("rows"))
-    names = rows.sparkSession.createDataFrame([(n,) for n in suite.MODEL_NAMES], "model string")
-    return names.join(agg, "model", "left").select(
+    return _every_model(rows.sparkSession, agg).select(
         "model", "detection_rate", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
 
 

@@ -18,8 +18,25 @@ DIRECTORY_LINES = "customer_directory_lines"
 WATCHLIST = "watchlist"
 
 
+GROWING_TABLES = (DATA_LINES, SMS_LINES, VOICE_LINES, SNAPSHOT_LINES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table stored in fewer splits than the cluster's parallelism that many partitions.
+
+    A small table written as one Parquet row group is otherwise parsed by a
+    single task.  Large inputs already have more splits than cores and pass
+    through unchanged, so they pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *df.columns)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in GROWING_TABLES else df
 
 
 @dataclass(frozen=True)
