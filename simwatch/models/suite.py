@@ -10,6 +10,8 @@ starts from the raw features; the SVMs carry their own fitted scaler.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark import keyword_only
@@ -21,6 +23,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from simwatch.models.kernel_svm import (KernelSVC, KernelSVCModel, OneClassKernelSVM,
                                         OneClassKernelSVMModel)
@@ -95,9 +98,26 @@ def fit_model(name: str, train: DataFrame, n_rows: int | None = None):
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit_suite(train: DataFrame) -> dict[str, object]:
+def fit_all(fits: dict[str, Callable[[], object]], parallelism: int | None = None) -> dict[str, object]:
+    """Run independent fits side by side from a thread pool, as ``CrossValidator``
+    does with its ``parallelism``.
+
+    Each fit is a chain of small Spark jobs over one bounded training table
+    (an iteration of an optimiser, a level of a tree), which alone leaves most
+    executor slots idle; concurrent jobs fill them.  Results do not depend on
+    the order in which the fits finish.
+    """
+    workers = max(1, min(parallelism or len(fits), len(fits)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(fit)) for name, fit in fits.items()}
+        return {name: futures[name].result() for name in fits}
+
+
+def fit_suite(train: DataFrame, parallelism: int | None = None) -> dict[str, object]:
+    """The six models fitted on the same training rows, concurrently."""
     n = train.count()
-    return {name: fit_model(name, train, n) for name in MODEL_NAMES}
+    fits = {name: (lambda name=name: fit_model(name, train, n)) for name in MODEL_NAMES}
+    return fit_all(fits, parallelism)
 
 
 def forest_vote(model: PipelineModel, rows: DataFrame) -> DataFrame:

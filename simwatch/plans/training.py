@@ -314,22 +314,22 @@ PRESET_FOREST_SEED = 531
 
 
 def model_presets(spark: SparkSession, root: str) -> DataFrame:
-    """Detection rate per (preset, model) for the alternative line-ups."""
+    """Detection rate per (preset, model) for the alternative line-ups, all fitted concurrently."""
     p = prepare(spark, root)
     n = p.train.count()
-    out = None
+    line_ups = {}
     for preset, cfg in PRESETS.items():
-        line_up = {
-            "lr": suite.l1_logistic(n, C=cfg["lr_C"]),
-            "tree": suite.decision_tree(min_leaf=cfg["tree_min_leaf"]),
-            "rf": suite.random_forest(10, "4", PRESET_FOREST_SEED),
-            "rf30": suite.random_forest(30, "sqrt", PRESET_FOREST_SEED),
-        }
-        for name, est in line_up.items():
-            pred = est.fit(p.train).transform(p.test)
-            rate = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("detection_rate"))
-            row = rate.select(F.lit(preset).alias("preset"), F.lit(name).alias("model"), "detection_rate")
-            out = row if out is None else out.unionByName(row)
+        line_ups[(preset, "lr")] = suite.l1_logistic(n, C=cfg["lr_C"])
+        line_ups[(preset, "tree")] = suite.decision_tree(min_leaf=cfg["tree_min_leaf"])
+        line_ups[(preset, "rf")] = suite.random_forest(10, "4", PRESET_FOREST_SEED)
+        line_ups[(preset, "rf30")] = suite.random_forest(30, "sqrt", PRESET_FOREST_SEED)
+    fitted = suite.fit_all({key: (lambda est=est: est.fit(p.train)) for key, est in line_ups.items()})
+    out = None
+    for (preset, name), model in fitted.items():
+        pred = model.transform(p.test)
+        rate = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("detection_rate"))
+        row = rate.select(F.lit(preset).alias("preset"), F.lit(name).alias("model"), "detection_rate")
+        out = row if out is None else out.unionByName(row)
     return out
 
 
