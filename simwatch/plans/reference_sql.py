@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PREFIX_FILES = ("typed_feeds.sql", "logical_days.sql", "profile_views.sql")
+PREFIX_FILES = ("typed_feeds.sql", "logical_days.sql", "profile_views.sql", "panel_views.sql")
 
 
 def _read(name: str) -> str:
