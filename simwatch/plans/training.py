@@ -11,9 +11,10 @@ the share predicted flagged is the detection rate (recall).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,13 +22,14 @@ from simwatch.models import suite
 from simwatch.models.scaling import PopulationStandardScaler
 from simwatch.operators import cohorts as co
 from simwatch.operators import features as fe
-from simwatch.operators.panel import panel_columns, weekly_panel
+from simwatch.operators.panel import PANEL_DAYS, panel_columns, sliding_panels, weekly_panel
 from simwatch.operators.sampling import cap_rows, shuffle_rows as shuffle_op
 from simwatch.plans.feeds import read_typed_feeds
-from simwatch.plans.profiles import (CAP_SEED, NORMAL_PANEL_CAP, SCORING_WEEK, TRAINING_WEEK,
-                                     both_profiles, cohort_panel)
+from simwatch.plans.profiles import (CAP_SEED, LAST_WINDOW_START, NORMAL_PANEL_CAP, SCORING_WEEK,
+                                     TRAINING_WEEK, both_profiles, cohort_panel)
 from simwatch.session import run_dir, shared_dir
 from simwatch.sinks import files as sink
+from simwatch.sources.layouts import MEASURES
 
 CLASS_CAP = 50_000
 SHUFFLE_SEED = 0
@@ -301,7 +303,6 @@ def suspicious_normal_cards(spark: SparkSession, root: str, top: int = 100) -> D
     _, normal = labelled_panels(spark, root, SCORING_WEEK, capped_normal=False)
     per_card = (suite.predict(nb, normal).groupBy("iccid").agg(F.max("score").alias("probability")))
     top_rows = per_card.orderBy(F.col("probability").desc(), "iccid").limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("probability").desc(), "iccid")
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "iccid", "probability")
 
@@ -345,3 +346,97 @@ def load_labelled_features(spark: SparkSession, root: str) -> DataFrame:
         rows = fe.labelled_from_csv(text, label)
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def _trained_suite(spark: SparkSession, root: str) -> dict[str, object]:
+    """Fit and save the six models, then reload them from their saved files."""
+    models_dir = run_dir(spark, "models")
+    train_and_save(spark, root, models_dir)
+    return load_suite(models_dir)
+
+
+def window_detection_rates(models: dict, windows: DataFrame, window_starts: list) -> DataFrame:
+    """Per (window_start, model): share of a window's flagged panel rows each model
+    predicts flagged, and the rows scored; windows without flagged rows report a
+    null rate and 0 rows.
+
+    ``windows`` are labelled rows carrying ``window_start``; every window is
+    scored in the same pass, so each model reads the rows once.
+    """
+    out = None
+    for name in suite.MODEL_NAMES:
+        pred = suite.predict(models[name], windows).select(
+            "window_start", F.lit(name).alias("model"), "prediction")
+        out = pred if out is None else out.unionByName(pred)
+    per = out.groupBy("window_start", "model").agg(
+        F.avg((F.col("prediction") == 1.0).cast("double")).alias("detection_rate"),
+        F.count(F.lit(1)).alias("rows"))
+    grid = windows.sparkSession.createDataFrame(
+        [(w, n) for w in window_starts for n in suite.MODEL_NAMES], "window_start date, model string")
+    return grid.join(per, ["window_start", "model"], "left").select(
+        "window_start", "model", "detection_rate", F.coalesce("rows", F.lit(0)).alias("rows"),
+        (F.col("window_start") == F.lit(TRAINING_WEEK)).alias("training_week"))
+
+
+def cohort_weekly_recall_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Detection rate of the saved suite on the flagged panel of every seven-day window.
+
+    The suite is trained on the first week, saved and reloaded, then applied
+    to the flagged cards of each sliding window of the span.  The first
+    window contains the training rows (``training_week`` is true there), so
+    its rate is optimistic; a rate that falls on later windows means diverted
+    cards changed behaviour and the models are due for retraining.
+    """
+    models = _trained_suite(spark, root)
+    profiles = both_profiles(read_typed_feeds(spark, root))
+    panels = sliding_panels(profiles, TRAINING_WEEK, LAST_WINDOW_START)
+    flagged = panels.where(F.col("cohort") == co.FLAGGED)
+    rows = flagged.select("window_start", "iccid", fe.features_of(flagged).alias("features"),
+                          F.lit(fe.FLAGGED_LABEL).alias("label")).checkpoint()
+    starts = [TRAINING_WEEK + dt.timedelta(days=i) for i in range((LAST_WINDOW_START - TRAINING_WEEK).days + 1)]
+    return window_detection_rates(models, rows, starts)
+
+
+DIVERSION_THRESHOLD = 0.5
+
+
+def account_card_shares(card_scores: DataFrame, card_accounts: DataFrame,
+                        threshold: float = DIVERSION_THRESHOLD) -> DataFrame:
+    """Per (cohort, account): scored cards, cards scored above ``threshold`` and their share.
+
+    ``card_scores`` has one ``(cohort, iccid, probability)`` row per card;
+    ``card_accounts`` the distinct ``(cohort, iccid, account_id)`` pairs, so a
+    card seen under two accounts counts for both.
+    """
+    joined = card_accounts.join(card_scores, ["cohort", "iccid"])
+    per = joined.groupBy("cohort", "account_id").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.sum((F.col("probability") > threshold).cast("long")).alias("cards_above"))
+    return per.withColumn("share", F.col("cards_above") / F.col("cards"))
+
+
+def account_diversion_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per account of the scoring week, the share of its cards the saved naive Bayes
+    model scores above 0.5, for both cohorts.
+
+    Only cards active on all seven days have a panel row and so a score; a
+    card's probability is the highest over its panel rows.  A normal account
+    with a high share is a lead for the watchlist; a flagged account with a
+    low share shows where the model misses.
+    """
+    models = _trained_suite(spark, root)
+    profiles = both_profiles(read_typed_feeds(spark, root))
+    start = F.lit(SCORING_WEEK).cast("date")
+    week = profiles.where((F.col("day") >= start) & (F.col("day") < F.date_add(start, PANEL_DAYS)))
+    # The week's profile rows feed both the panel and the card-to-account pairs,
+    # so they are written once to the shared folder instead of rebuilt twice.
+    week = week.select("cohort", "day", "iccid", "account_id", "data_plan_id", "data_zone_id",
+                       "customer_name", *MEASURES).checkpoint()
+    panel = weekly_panel(week, SCORING_WEEK)
+    rows = panel.select("cohort", "iccid", fe.features_of(panel).alias("features"),
+                        F.lit(fe.FLAGGED_LABEL).alias("label"))
+    scores = (suite.predict(models["NB"], rows).groupBy("cohort", "iccid")
+              .agg(F.max("score").cast("double").alias("probability")))
+    pairs = week.select("cohort", "iccid", "account_id").where(F.col("account_id").isNotNull()).distinct()
+    return account_card_shares(scores, pairs).select(
+        "cohort", "account_id", "cards", "cards_above", "share")
