@@ -27,6 +27,11 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def shared_ctes() -> str:
+    """The typed-feed, calendar, profile and panel CTEs every statement starts with."""
+    return "".join(_read(p) for p in PREFIX_FILES)
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for one job."""
-    return "".join(_read(p) for p in PREFIX_FILES) + "\n" + _read(f"{name}.sql")
+    return shared_ctes() + "\n" + _read(f"{name}.sql")
