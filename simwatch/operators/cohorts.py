@@ -31,6 +31,12 @@ def qualifying_usage(usage: DataFrame, service: str, sim_state: str = QUALIFYING
     return usage.where(cond)
 
 
+def positive_rounded(usage: DataFrame, service: str) -> DataFrame:
+    """Records whose rounded measure is above 0; SMS has no such measure, so every SMS record passes."""
+    rounded = ROUNDED_MEASURE[service]
+    return usage if rounded is None else usage.where(F.col(rounded) > 0)
+
+
 def with_cohort(df: DataFrame, watchlist: DataFrame, kind: str, key: str) -> DataFrame:
     """Add a ``cohort`` column: flagged when ``key`` equals a watchlist value of ``kind``.
 

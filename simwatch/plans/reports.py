@@ -13,7 +13,9 @@ from simwatch.operators import monitoring as mon
 from simwatch.operators import usage as us
 from simwatch.plans.feeds import read_typed_feeds
 from simwatch.sources import records as rec
-from simwatch.sources.layouts import ACCOUNT_SNAPSHOT, DATA_USAGE, SMS_USAGE, VOICE_USAGE
+from simwatch.functions.parsing import split_fields
+from simwatch.sources.layouts import (ACCOUNT_SNAPSHOT, CUSTOMER_DIRECTORY, DATA_USAGE, MEASURES, SMS_USAGE,
+                                      VOICE_USAGE)
 from simwatch.sources.lines import file_date
 from simwatch.sources.tables import FeedTables
 from simwatch.session import run_dir
@@ -110,6 +112,46 @@ def normal_usage(spark: SparkSession, root: str) -> DataFrame:
     return _cohort_records(spark, root, co.NORMAL)
 
 
+# -- record filters --------------------------------------------------------
+
+FILTERED_RECORD_COLUMNS = USAGE_RECORD_COLUMNS + ("sim_state",) + MEASURES
+
+
+def usage_in_sim_state(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed records of the three usage feeds whose SIM state is exactly the text '6',
+    whatever their volume, as measure rows (0 for a service's absent measures)."""
+    f = read_typed_feeds(spark, root)
+    recs = us.all_usage(f.data, f.sms, f.voice, require_rounded=False)
+    return recs.select(*FILTERED_RECORD_COLUMNS)
+
+
+def positive_rounded_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed records of any SIM state that carry billable volume: data and voice
+    records with a rounded measure above 0, and every SMS record."""
+    f = read_typed_feeds(spark, root)
+    parts = [us.as_measure_rows(co.positive_rounded(u, s), s)
+             for s, u in (("data", f.data), ("sms", f.sms), ("voice", f.voice))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(*FILTERED_RECORD_COLUMNS)
+
+
+WIDTH_LAYOUTS = (DATA_USAGE, SMS_USAGE, VOICE_USAGE, ACCOUNT_SNAPSHOT, CUSTOMER_DIRECTORY)
+
+
+def drop_short_records(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines of every feed that have at least the feed's minimum number of fields
+    (data 21, SMS and voice 19, account snapshot 7, customer directory 8); shorter lines
+    are dropped.  Lines keep their file name and exact text."""
+    t = FeedTables.read(spark, root)
+    tables = dict(zip(WIDTH_LAYOUTS, (t.data_lines, t.sms_lines, t.voice_lines, t.snapshot_lines,
+                                      t.directory_lines)))
+    out = None
+    for layout, lines in tables.items():
+        kept = lines.where(F.size(split_fields("line")) >= layout.min_fields).select(
+            F.lit(layout.service).alias("feed"), "file_name", "line")
+        out = kept if out is None else out.unionByName(kept)
+    return out
+
+
 # -- totals ----------------------------------------------------------------
 
 def data_totals(spark: SparkSession, root: str) -> DataFrame:
