@@ -201,3 +201,44 @@ def card_active_days(profiles: DataFrame, week_start: dt.date, days: int = 7) ->
         F.count_distinct("day").cast("int").alias("active_days"),
         F.count_distinct(F.when(in_week, F.col("day"))).alias("_week_days"))
     return per.select("cohort", "iccid", "active_days", (F.col("_week_days") == days).alias("panel_week1"))
+
+
+def watchlist_coverage(watchlist: DataFrame, usage: DataFrame, snapshot: DataFrame,
+                       directory: DataFrame) -> DataFrame:
+    """What each watchlist entry reaches, to catch entries that silently match nothing.
+
+    An ``account`` entry reaches the account it names; a ``customer`` entry
+    reaches the directory customers with exactly that name (``operator_ids``:
+    their distinct operator ids) and, through those ids, every account of the
+    snapshot.  ``case_variant_names`` counts directory names equal to the
+    value only when case is ignored, the usual typo behind a customer entry
+    that matches nothing.  ``accounts``, ``cards`` and ``records`` count the
+    reached accounts' qualifying usage.  Usage is summed per (account, card)
+    before it meets the entries, so a busy card costs one row.
+    """
+    w = watchlist.select("entry_id", "kind", "value")
+    customers = w.where(F.col("kind") == "customer")
+    names = directory.select("customer_name", "operator_id").distinct()
+    ops = (customers.join(names, customers["value"] == names["customer_name"])
+           .select("entry_id", "operator_id").distinct())
+    distinct_names = names.select("customer_name").distinct()
+    variants = (customers.join(distinct_names, (F.lower(customers["value"]) == F.lower(distinct_names["customer_name"]))
+                               & (customers["value"] != distinct_names["customer_name"]))
+                .groupBy("entry_id").agg(F.count(F.lit(1)).alias("case_variant_names")))
+    named = (w.where((F.col("kind") == "account") & F.col("value").isNotNull())
+             .select("entry_id", F.col("value").alias("account_id")))
+    via_customer = ops.join(snapshot.select("account_id", "operator_id").distinct(), "operator_id").select(
+        "entry_id", "account_id")
+    reached = named.unionByName(via_customer).distinct()
+    per_card = usage.groupBy("account_id", "iccid").agg(F.count(F.lit(1)).alias("records"))
+    reach = reached.join(per_card, "account_id").groupBy("entry_id").agg(
+        F.countDistinct("account_id").alias("accounts"), F.countDistinct("iccid").alias("cards"),
+        F.sum("records").alias("records"))
+    exact = ops.groupBy("entry_id").agg(F.count(F.lit(1)).alias("operator_ids"))
+    out = w.join(exact, "entry_id", "left").join(variants, "entry_id", "left").join(reach, "entry_id", "left")
+    is_customer = F.col("kind") == "customer"
+    return out.select(
+        "entry_id", "kind", "value",
+        F.when(is_customer, F.coalesce("operator_ids", F.lit(0))).alias("operator_ids"),
+        F.when(is_customer, F.coalesce("case_variant_names", F.lit(0))).alias("case_variant_names"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", "cards", "records")])

@@ -152,6 +152,13 @@ def drop_short_records(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per watchlist entry: directory matches, case-only name variants, and the accounts,
+    cards and qualifying records it reaches."""
+    f = read_typed_feeds(spark, root)
+    return mon.watchlist_coverage(f.watchlist, us.all_usage(f.data, f.sms, f.voice), f.snapshot, f.directory)
+
+
 # -- totals ----------------------------------------------------------------
 
 def data_totals(spark: SparkSession, root: str) -> DataFrame:
