@@ -242,3 +242,31 @@ def watchlist_coverage(watchlist: DataFrame, usage: DataFrame, snapshot: DataFra
         F.when(is_customer, F.coalesce("operator_ids", F.lit(0))).alias("operator_ids"),
         F.when(is_customer, F.coalesce("case_variant_names", F.lit(0))).alias("case_variant_names"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", "cards", "records")])
+
+
+EPOCH = dt.date(1970, 1, 1)
+
+
+def card_usage_spikes(data: DataFrame, baseline_days: int = 7, min_baseline: int = 3,
+                      threshold: float = 3.0) -> DataFrame:
+    """Card-days whose rounded data volume stands ``threshold`` population standard
+    deviations or more above the card's own baseline.
+
+    The baseline is the card's active days among the ``baseline_days`` calendar
+    days before (days without qualifying data do not count as zeros); at least
+    ``min_baseline`` such days and a non-zero deviation are required.  Records
+    are first summed per (card, day), so the window partitions hold one row per
+    active day of a card, however busy the card is.
+    """
+    daily = (qualifying_usage(data, "data").groupBy("iccid", "day")
+             .agg(F.sum("data_rounded").alias("data_rounded")))
+    w = (Window.partitionBy("iccid").orderBy(F.datediff(F.col("day"), F.lit(EPOCH)))
+         .rangeBetween(-baseline_days, -1))
+    stats = daily.select(
+        "day", "iccid", "data_rounded",
+        F.count("data_rounded").over(w).alias("baseline_days"),
+        F.avg("data_rounded").over(w).alias("baseline_mean"),
+        F.stddev_pop("data_rounded").over(w).alias("baseline_stddev"))
+    z = (F.col("data_rounded") - F.col("baseline_mean")) / F.col("baseline_stddev")
+    return (stats.where((F.col("baseline_days") >= min_baseline) & (F.col("baseline_stddev") > 0))
+            .withColumn("z_score", z).where(F.col("z_score") >= threshold))

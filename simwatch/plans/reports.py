@@ -159,6 +159,12 @@ def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
     return mon.watchlist_coverage(f.watchlist, us.all_usage(f.data, f.sms, f.voice), f.snapshot, f.directory)
 
 
+def card_usage_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Card-days with rounded data volume at least three standard deviations above the
+    card's active days of the previous week (three or more of them)."""
+    return mon.card_usage_spikes(read_typed_feeds(spark, root).data)
+
+
 # -- totals ----------------------------------------------------------------
 
 def data_totals(spark: SparkSession, root: str) -> DataFrame:
