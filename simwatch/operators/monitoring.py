@@ -270,3 +270,35 @@ def card_usage_spikes(data: DataFrame, baseline_days: int = 7, min_baseline: int
     z = (F.col("data_rounded") - F.col("baseline_mean")) / F.col("baseline_stddev")
     return (stats.where((F.col("baseline_days") >= min_baseline) & (F.col("baseline_stddev") > 0))
             .withColumn("z_score", z).where(F.col("z_score") >= threshold))
+
+
+def account_card_churn(usage: DataFrame, days: DataFrame) -> DataFrame:
+    """Per (account, day) of the span: active cards, cards new since the previous day
+    and cards active the previous day but not on this one.
+
+    ``usage`` holds usage records with ``day, account_id, iccid``; ``days`` the
+    span's logical days.  On the first day of the span there is no previous day,
+    so ``new_cards`` and ``gone_cards`` are null.  Records are reduced to distinct
+    (account, card, day) first; the window then runs over the active days of one
+    card under one account.
+    """
+    active = usage.select("account_id", "iccid", "day").distinct()
+    w = Window.partitionBy("account_id", "iccid").orderBy("day")
+    marked = active.select(
+        "account_id", "iccid", "day",
+        F.coalesce(F.datediff(F.col("day"), F.lag("day").over(w)) != 1, F.lit(True)).alias("_new"),
+        F.coalesce(F.datediff(F.lead("day").over(w), F.col("day")) != 1, F.lit(True)).alias("_gone_next"))
+    today = marked.select("account_id", "day", F.lit(1).alias("_a"), F.col("_new").cast("int").alias("_n"),
+                          F.lit(0).alias("_g"))
+    gone = marked.where("_gone_next").select("account_id", F.date_add("day", 1).alias("day"),
+                                             F.lit(0).alias("_a"), F.lit(0).alias("_n"), F.lit(1).alias("_g"))
+    first_day = days.agg(F.min("day")).first()[0]
+    per = (today.unionByName(gone).groupBy("account_id", "day")
+           .agg(F.sum("_a").cast("bigint").alias("active_cards"), F.sum("_n").cast("bigint").alias("_new_cards"),
+                F.sum("_g").cast("bigint").alias("_gone_cards")))
+    # Keeps span days only: a card active on the last day is not counted gone after it.
+    per = per.join(days.select("day").distinct(), "day")
+    first = F.col("day") == F.lit(first_day)
+    return per.select("account_id", "day", "active_cards",
+                      F.when(~first, F.col("_new_cards")).alias("new_cards"),
+                      F.when(~first, F.col("_gone_cards")).alias("gone_cards"))

@@ -8,7 +8,7 @@ the same rows are independent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TWO_53 = float(2 ** 53)
@@ -40,12 +40,13 @@ def cap_rows(df: DataFrame, n: int, seed: int = 0, by: tuple[str, ...] = (),
     hashed = df.withColumn("_h", _row_hash(salt, seed, cols)).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - CAP_BUCKET_BITS) .cast("int"))
     hist = hashed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("_cum", F.sum("_n").over(w)).withColumn("_before", F.col("_cum") - F.col("_n"))
     # keep: buckets wholly inside the cap, plus a partial cut of the crossing bucket
     plan = cum.where(F.col("_before") < n).select(
         *by, "_b", F.least(F.col("_n"), F.lit(n) - F.col("_before")).alias("_take"), "_n")
+    # The plan has at most 2**CAP_BUCKET_BITS rows per group of ``by``, whatever the
+    # table's size, so broadcasting it is bounded.
     kept = hashed.join(F.broadcast(plan), [*by, "_b"], "inner")
     whole = kept.where(F.col("_take") == F.col("_n"))
     partial = kept.where(F.col("_take") < F.col("_n"))

@@ -165,6 +165,13 @@ def card_usage_spikes(spark: SparkSession, root: str) -> DataFrame:
     return mon.card_usage_spikes(read_typed_feeds(spark, root).data)
 
 
+def account_card_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: cards with qualifying usage, cards that were not active the
+    previous day and cards that stopped being active, over all three feeds."""
+    f = read_typed_feeds(spark, root)
+    return mon.account_card_churn(us.all_usage(f.data, f.sms, f.voice), logical_days(spark, root))
+
+
 # -- totals ----------------------------------------------------------------
 
 def data_totals(spark: SparkSession, root: str) -> DataFrame:
