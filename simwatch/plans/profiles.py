@@ -14,7 +14,7 @@ from simwatch.operators.profile import PROFILE_COLUMNS, daily_profiles
 from simwatch.operators.sampling import cap_rows
 from simwatch.plans.feeds import TypedFeeds, read_typed_feeds
 from simwatch.plans.reports import logical_days
-from simwatch.session import run_dir
+from simwatch.session import run_dir, shared_dir
 from simwatch.sinks import files as sink
 from simwatch.sources import saved
 
@@ -92,10 +92,16 @@ def reload_daily_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_panel(profiles: DataFrame, cohort: str, start: dt.date = TRAINING_WEEK,
                  capped: bool = True) -> DataFrame:
-    """Seven-day panel of one cohort; the normal panel is capped unless ``capped=False``."""
+    """Seven-day panel of one cohort; the normal panel is capped unless ``capped=False``.
+
+    The cap reads the uncapped panel twice (a hash histogram, then the cut), so
+    the panel is first written to the shared checkpoint folder and the profile
+    plan runs once.
+    """
     panel = weekly_panel(profiles.where(F.col("cohort") == cohort), start).drop("cohort")
     if cohort == co.NORMAL and capped:
-        panel = cap_rows(panel, NORMAL_PANEL_CAP, CAP_SEED, salt="normal-panel")
+        shared_dir(profiles.sparkSession)
+        panel = cap_rows(panel.checkpoint(), NORMAL_PANEL_CAP, CAP_SEED, salt="normal-panel")
     return panel
 
 
