@@ -85,3 +85,50 @@ def sliding_panels(profiles: DataFrame, first_start: dt.date, last_start: dt.dat
     rel = tagged.withColumn("day", F.date_add(F.lit(dt.date(2000, 1, 1)),
                                               F.datediff(F.col("day"), F.col("window_start"))))
     return weekly_panel(rel, dt.date(2000, 1, 1), days, ("window_start",) + tuple(group_cols))
+
+
+ANCHOR_DAY = dt.date(2000, 1, 1)
+
+
+def window_panels(profiles: DataFrame, starts: list[dt.date], days: int = PANEL_DAYS,
+                  group_cols: tuple[str, ...] = ("cohort",)) -> DataFrame:
+    """Panels of the windows starting at each of ``starts``, from one aggregation keyed
+    by ``window_start``.
+
+    Each profile row goes to every listed window containing its day, so disjoint
+    windows (such as a training and a scoring week) read each row once.
+    """
+    arr = F.array(*[F.lit(s).cast("date") for s in starts])
+    inside = F.filter(arr, lambda s: (F.col("day") >= s) & (F.col("day") < F.date_add(s, days)))
+    tagged = profiles.withColumn("window_start", F.explode(inside))
+    rel = tagged.withColumn("day", F.date_add(F.lit(ANCHOR_DAY), F.datediff(F.col("day"), F.col("window_start"))))
+    return weekly_panel(rel, ANCHOR_DAY, days, ("window_start",) + tuple(group_cols))
+
+
+def feature_drift(panels: DataFrame, base_start: dt.date, new_start: dt.date) -> DataFrame:
+    """Per (cohort, feature): rows, mean and population deviation of the panel of
+    ``base_start`` and of ``new_start``, and the new mean's shift in base deviations
+    (null where the base deviation is 0).  A cohort missing from one week gets 0
+    rows and null moments there.
+
+    ``panels`` come from :func:`window_panels`; the 49 features are unpivoted
+    and reduced per (window, cohort, feature) with partial aggregation.
+    """
+    feats = list(feature_columns())
+    long = panels.select("window_start", "cohort", *[F.col(c).cast("double") for c in feats]).unpivot(
+        ["window_start", "cohort"], feats, "feature", "value")
+    stats = long.groupBy("window_start", "cohort", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_pop("value").alias("sd"))
+
+    def week(start: dt.date, prefix: str) -> DataFrame:
+        return stats.where(F.col("window_start") == F.lit(start).cast("date")).select(
+            "cohort", "feature", F.col("n").alias(f"{prefix}_rows"), F.col("m").alias(f"{prefix}_mean"),
+            F.col("sd").alias(f"{prefix}_stddev"))
+
+    both = week(base_start, "training").join(week(new_start, "scoring"), ["cohort", "feature"], "full")
+    shift = F.when(F.col("training_stddev") > 0,
+                   (F.col("scoring_mean") - F.col("training_mean")) / F.col("training_stddev"))
+    return both.select(
+        "cohort", "feature", F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
+        "training_mean", "training_stddev", F.coalesce("scoring_rows", F.lit(0)).alias("scoring_rows"),
+        "scoring_mean", "scoring_stddev", shift.alias("mean_shift"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from simwatch.operators import cohorts as co
 from simwatch.operators import monitoring as mon
-from simwatch.operators.panel import panel_columns, sliding_panels, weekly_panel
+from simwatch.operators.panel import (feature_drift, panel_columns, sliding_panels, weekly_panel,
+                                     window_panels)
 from simwatch.operators.profile import PROFILE_COLUMNS, daily_profiles
 from simwatch.operators.sampling import cap_rows
 from simwatch.plans.feeds import TypedFeeds, read_typed_feeds
@@ -159,3 +160,11 @@ def panel_feature_stats(spark: SparkSession, root: str) -> DataFrame:
     return long.groupBy("cohort", "feature").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("stddev"))
+
+
+def panel_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each panel feature moved from the training week to the scoring week,
+    per cohort (both panels uncapped): the drift the saved models meet when scoring."""
+    profiles = both_profiles(read_typed_feeds(spark, root))
+    panels = window_panels(profiles, [TRAINING_WEEK, SCORING_WEEK])
+    return feature_drift(panels, TRAINING_WEEK, SCORING_WEEK)
