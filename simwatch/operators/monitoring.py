@@ -183,14 +183,17 @@ def service_mix_per_card(usage: DataFrame) -> DataFrame:
 
 
 def cohort_daily_summary(profiles: DataFrame) -> DataFrame:
-    """Per (day, cohort): profile rows, distinct cards and accounts, de-duplicated volume."""
-    rows = profiles.groupBy("day", "cohort").agg(
-        F.count(F.lit(1)).alias("profile_rows"), F.count_distinct("iccid").alias("cards"),
-        F.count_distinct("account_id").alias("accounts"))
-    vol = (profiles.select("day", "cohort", "account_id", "iccid", "data_rounded").distinct()
-           .groupBy("day", "cohort").agg(F.sum("data_rounded").alias("data_rounded")))
-    return rows.join(vol, ["day", "cohort"]).select(
-        "day", "cohort", "profile_rows", "cards", "accounts", "data_rounded")
+    """Per (day, cohort): profile rows, distinct cards and accounts, de-duplicated volume.
+
+    One pass: profile rows are first counted per distinct (day, cohort, account,
+    card, volume), which both de-duplicates the volume and keeps the row count,
+    so the profiles are read once.
+    """
+    per = profiles.groupBy("day", "cohort", "account_id", "iccid", "data_rounded").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return per.groupBy("day", "cohort").agg(
+        F.sum("_rows").alias("profile_rows"), F.count_distinct("iccid").alias("cards"),
+        F.count_distinct("account_id").alias("accounts"), F.sum("data_rounded").alias("data_rounded"))
 
 
 def card_active_days(profiles: DataFrame, week_start: dt.date, days: int = 7) -> DataFrame:

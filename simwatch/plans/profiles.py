@@ -102,10 +102,24 @@ def cohort_panel(profiles: DataFrame, cohort: str, start: dt.date = TRAINING_WEE
     panel = weekly_panel(profiles.where(F.col("cohort") == cohort), start).drop("cohort")
     if cohort == co.NORMAL and capped:
         shared_dir(profiles.sparkSession)
-        panel = cap_rows(panel.checkpoint(), NORMAL_PANEL_CAP, CAP_SEED, salt="normal-panel")
+        panel = cap_normal(panel.checkpoint())
     return panel
 
 
+def cap_normal(panel: DataFrame) -> DataFrame:
+    return cap_rows(panel, NORMAL_PANEL_CAP, CAP_SEED, salt="normal-panel")
+
+
+def cohort_panels(profiles: DataFrame, start: dt.date = TRAINING_WEEK) -> dict[str, DataFrame]:
+    """Both cohorts' panels of one week (normal capped) from one aggregation, written
+    once to the shared checkpoint folder."""
+    shared_dir(profiles.sparkSession)
+    panels = weekly_panel(profiles, start).checkpoint()
+    out = {c: panels.where(F.col("cohort") == c).drop("cohort") for c in co.COHORTS}
+    out[co.NORMAL] = cap_normal(out[co.NORMAL])
+    return out
+
+
 def _panel_job(spark: SparkSession, root: str, cohort: str) -> DataFrame:
     panel = cohort_panel(both_profiles(read_typed_feeds(spark, root)), cohort)
     path = run_dir(spark, f"panel-{cohort}")
@@ -125,11 +139,11 @@ def normal_weekly_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def write_panel_csv(spark: SparkSession, root: str) -> DataFrame:
     """Both cohorts' panels as one CSV file each, read back with a cohort column."""
-    profiles = both_profiles(read_typed_feeds(spark, root))
+    panels = cohort_panels(both_profiles(read_typed_feeds(spark, root)))
     base = run_dir(spark, "panel-csv")
     out = None
     for cohort in co.COHORTS:
-        panel = cohort_panel(profiles, cohort)
+        panel = panels[cohort]
         sink.write_panel_csv(panel, f"{base}/{cohort}", single_file=True)
         back = saved.read_panel_csv(spark, f"{base}/{cohort}", panel.schema).select(
             F.lit(cohort).alias("cohort"), *panel_columns())

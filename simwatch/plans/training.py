@@ -26,7 +26,7 @@ from simwatch.operators.panel import PANEL_DAYS, panel_columns, sliding_panels,
 from simwatch.operators.sampling import cap_rows, shuffle_rows as shuffle_op
 from simwatch.plans.feeds import read_typed_feeds
 from simwatch.plans.profiles import (CAP_SEED, LAST_WINDOW_START, NORMAL_PANEL_CAP, SCORING_WEEK,
-                                     TRAINING_WEEK, both_profiles, cohort_panel)
+                                     TRAINING_WEEK, both_profiles, cohort_panels)
 from simwatch.session import run_dir, shared_dir
 from simwatch.sinks import files as sink
 from simwatch.sources.layouts import MEASURES
@@ -336,12 +336,12 @@ def model_presets(spark: SparkSession, root: str) -> DataFrame:
 
 def load_labelled_features(spark: SparkSession, root: str) -> DataFrame:
     """Write both panels as CSV, then read them back as labelled feature rows."""
-    profiles = both_profiles(read_typed_feeds(spark, root))
+    panels = cohort_panels(both_profiles(read_typed_feeds(spark, root)))
     base = run_dir(spark, "panel-csv")
     text_schema = StructType([StructField(c, StringType()) for c in panel_columns()])
     out = None
     for cohort, label in ((co.FLAGGED, fe.FLAGGED_LABEL), (co.NORMAL, fe.NORMAL_LABEL)):
-        sink.write_panel_csv(cohort_panel(profiles, cohort), f"{base}/{cohort}", single_file=True)
+        sink.write_panel_csv(panels[cohort], f"{base}/{cohort}", single_file=True)
         text = spark.read.option("header", True).option("escape", '"').schema(text_schema).csv(f"{base}/{cohort}")
         rows = fe.labelled_from_csv(text, label)
         out = rows if out is None else out.unionByName(rows)
