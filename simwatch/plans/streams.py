@@ -9,7 +9,6 @@ progress.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from simwatch.operators.profile import PROFILE_COLUMNS
 from simwatch.sinks.files import write_delivered_files
