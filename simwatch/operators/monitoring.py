@@ -305,3 +305,20 @@ def account_card_churn(usage: DataFrame, days: DataFrame) -> DataFrame:
     return per.select("account_id", "day", "active_cards",
                       F.when(~first, F.col("_new_cards")).alias("new_cards"),
                       F.when(~first, F.col("_gone_cards")).alias("gone_cards"))
+
+
+def card_plan_changes(data: DataFrame) -> DataFrame:
+    """Card-days whose set of data plans differs from the card's previous active day.
+
+    Plans are the distinct ``plan_id`` of the card's qualifying data records
+    that day under any account, sorted.  The first active day of a card has
+    nothing to compare with and is not reported.  Plan sets are gathered per
+    (card, day) with partial aggregation, so a busy card contributes one small
+    set per map task; the window then holds one row per active day of a card.
+    """
+    days = (qualifying_usage(data, "data").groupBy("iccid", "day")
+            .agg(F.array_sort(F.collect_set("plan_id")).alias("plans")))
+    w = Window.partitionBy("iccid").orderBy("day")
+    lagged = days.select("iccid", "day", F.lag("day").over(w).alias("previous_day"),
+                         F.lag("plans").over(w).alias("previous_plans"), "plans")
+    return lagged.where(F.col("previous_day").isNotNull() & (F.col("plans") != F.col("previous_plans")))

@@ -172,6 +172,11 @@ def account_card_churn(spark: SparkSession, root: str) -> DataFrame:
     return mon.account_card_churn(us.all_usage(f.data, f.sms, f.voice), logical_days(spark, root))
 
 
+def card_plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose data plans on an active day differ from those of their previous active day."""
+    return mon.card_plan_changes(read_typed_feeds(spark, root).data)
+
+
 # -- totals ----------------------------------------------------------------
 
 def data_totals(spark: SparkSession, root: str) -> DataFrame:
