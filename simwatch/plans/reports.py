@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simwatch.functions import calendar as cal
@@ -333,9 +333,14 @@ def cumulative_totals(usage: DataFrame, as_of_days: DataFrame) -> DataFrame:
     """Billing-cycle-to-date totals per (as-of day, account, card).
 
     A record of file day ``fd`` received on local day ``ld`` counts for every
-    as-of day D with start(D) <= fd <= D + 1 and start(D) <= ld <= D.  Records
-    are first summed per (account, card, fd, ld), so only those partial sums
-    are spread over the (at most one cycle of) as-of days they count for.
+    as-of day D with start(D) <= fd <= D + 1 and start(D) <= ld <= D, that is
+    for D from ``lo`` = max(fd - 1, ld) to the end of ``lo``'s cycle (when
+    both days fall in that cycle).  Records are summed per (account, card, fd,
+    ld), re-keyed by (account, card, cycle, lo), and a running sum over each
+    (account, card, cycle) yields every as-of day; a grid of days from the
+    card's first ``lo`` to the cycle end supplies the days without new records.
+    Only partial sums and output rows are shuffled, never one row per partial
+    sum and later day.
     """
     ld = cal.local_day_of("received_at")
     fd = cal.file_day("day")
@@ -346,10 +351,20 @@ def cumulative_totals(usage: DataFrame, as_of_days: DataFrame) -> DataFrame:
     nxt_ld = F.add_months(cal.cycle_start("ld"), 1)
     lo = F.greatest(F.date_sub("fd", 1), F.col("ld"))
     hi = F.date_sub(F.least(nxt_fd, nxt_ld), 1)
-    spread = (partial.where(lo <= hi)
-              .withColumn("as_of_day", F.explode(F.sequence(lo, hi))))
-    spread = spread.join(as_of_days.select(F.col("day").alias("as_of_day")), "as_of_day", "left_semi")
-    return spread.groupBy("as_of_day", "account_id", "iccid").agg(*[F.sum(m).alias(m) for m in us.MEASURES])
+    keys = ["account_id", "iccid", "cycle"]
+    valid = (partial.where(lo <= hi)
+             .select("account_id", "iccid", cal.cycle_start(lo).alias("cycle"), lo.alias("as_of_day"),
+                     *us.MEASURES))
+    cycle_end = F.date_sub(F.add_months(F.col("cycle"), 1), 1)
+    grid = (valid.groupBy(*keys).agg(F.min("as_of_day").alias("_first"))
+            .select(*keys, F.explode(F.sequence(F.col("_first"), cycle_end)).alias("as_of_day"),
+                    *[F.lit(0).cast("bigint").alias(m) for m in us.MEASURES]))
+    rows = (valid.unionByName(grid).repartition(*keys)
+            .groupBy(*keys, "as_of_day").agg(*[F.sum(m).alias(m) for m in us.MEASURES]))
+    w = (Window.partitionBy(*keys).orderBy("as_of_day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = rows.select("as_of_day", "account_id", "iccid", *[F.sum(m).over(w).alias(m) for m in us.MEASURES])
+    return running.join(as_of_days.select(F.col("day").alias("as_of_day")), "as_of_day", "left_semi")
 
 
 def cumulative_usage(spark: SparkSession, root: str) -> DataFrame:
