@@ -33,7 +33,7 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 BORROW = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=0)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def _scrambled(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly over all 64-bit numbers."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -58,7 +58,7 @@ def shingle_hashes(text: bytes, words: int) -> np.ndarray:
     size = min(words, len(hashes))
     total = np.full(len(hashes) - size + 1, size, np.uint64)
     for k in range(size):
-        total = _mixed(total * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(hashes) - size + 1 + k])
+        total = _scrambled(total * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(hashes) - size + 1 + k])
     return np.unique(total)
 
 
@@ -96,7 +96,7 @@ def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 hashes = shingle_hashes(text.as_py() or b"", words)
                 sizes.append(len(hashes))
                 sums.append(int(hashes.sum(dtype=np.uint64).astype(np.int64)))
-                marks.append(int(np.bitwise_xor.reduce(_mixed(hashes + np.uint64(1))).astype(np.int64)) if len(hashes) else 0)
+                marks.append(int(np.bitwise_xor.reduce(_scrambled(hashes + np.uint64(1))).astype(np.int64)) if len(hashes) else 0)
                 signs.append(registers(hashes).tobytes() if len(hashes) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(marks, pa.int64()),
@@ -124,13 +124,20 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.mapInArrow(estimate, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of documents whose full shingle sets are as similar as wanted."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, shingles`` of the wanted documents, the hashes as bytes."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t.as_py() or b"", words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return stored(texts.mapInArrow(hashed, "id long, shingles binary"), "shingle_sets")
+
+
+def _confirmed(pairs: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents whose full shingle sets are as similar as wanted."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -140,12 +147,37 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(hashed, "id long, shingles binary"), "shingle_sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return both.mapInArrow(compare, "a long, b long").distinct()
+    both = (pairs.join(shingle_sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(shingle_sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    return stored(both.mapInArrow(compare, "a long, b long").distinct(), "similar_pairs")
+
+
+def _linkable(members: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
+    """Ids that may have a link to another component.
+
+    Such a document shares at least ``percent`` of its shingles with documents outside its
+    own component; copies with many changes of their own do not.
+    """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for identity, component, shingles in zip(*(batch.column(c).to_pylist() for c in ("id", "component", "shingles"))):
+                hashes = np.frombuffer(shingles, np.int64)
+                yield pa.RecordBatch.from_pydict({"id": np.full(len(hashes), identity), "component": np.full(len(hashes), component),
+                                                  "shingle": hashes})
+
+    owners = members.select("id", "component").distinct()
+    shingles = stored(shingle_sets.join(owners, "id").mapInArrow(each, "id long, component long, shingle long"), "shingles")
+    several = stored(shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high").select("shingle"), "common_shingles")
+    common = shingles.join(several, "shingle").groupBy("id").agg(F.count("*").alias("common"))
+    sizes = shingle_sets.select("id", (F.octet_length("shingles") / 8).alias("size")).distinct()
+    return common.join(sizes, "id").where(F.col("common") * 100 >= F.col("size") * percent).select("id")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the bands that still hold several components, with the lowest of these."""
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(stored(mixed.select("band", "low"), "mixed_bands"), "band")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -157,8 +189,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     A row without doc_id belongs to no group and is kept.
 
     Documents with the same set count as one.  Those that share a band are first compared
-    with the band's first document; only what is then still in different groups is compared
-    pair by pair, so large groups of copies cost no more than their number.
+    with the band's first document.  What is then still in different groups, and shares enough
+    shingles with other groups, is compared pair by pair.
     """
     signed = stored(signatures(docs, words), "signatures")
     named = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -170,19 +202,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     shared = stored(banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "bands")
     members = stored(banded.join(shared, "band"), "band_members")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = stored(_likely(pairs.distinct(), sets, percent), "likely_pairs")
-        return stored(_confirmed(likely, docs, words, percent), "links")
+    def likely(pairs: DataFrame) -> DataFrame:
+        return stored(_likely(pairs.distinct(), sets, percent), "likely_pairs")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("id"))
 
-    links = linked(members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    pairs = likely(members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    links = _confirmed(pairs, _shingle_sets(docs, ends(pairs), words), percent)
     groups = components(links)
-    placed = stored(members.select("band", "id").join(groups, "id", "left").withColumn(
+    placed = stored(members.where("id > first").select("band", "id").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id")), "placed_members")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first")).where("low < high")
-    rest = stored(placed.join(mixed.select("band", "first"), "band").where("id > first"), "unsettled_members")
-    across = rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
-                                  & (F.col("x.component") != F.col("y.component")))
-    more = linked(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    unsettled = stored(_mixed(placed).drop("low"), "unsettled_members")
+    shingle_sets = _shingle_sets(docs, unsettled, words)
+    unsettled = stored(unsettled.join(stored(_linkable(unsettled, shingle_sets, percent), "linkable"), "id"), "linkable_members")
+    unsettled = stored(_mixed(unsettled), "mixed_members")
+    across = unsettled.where("component > low").alias("x").join(
+        unsettled.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")))
+    more = _confirmed(likely(across.select(F.col("y.id").alias("a"), F.col("x.id").alias("b"))), shingle_sets, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
     settled = stored(sets.select("sum", "mark", "id").join(groups, "id", "left").select(
