@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simwatch.llm.tables import read_table
+from simwatch.llm.tables import read_table, stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer cuts a text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths are summed in blocks of so many, and the blocks' totals are then added up.
-BLOCK = 1024
+BLOCK = 64
 
 
 def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -46,7 +46,7 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
                                           "documents": pa.array(found.values(), pa.int64())})
 
     partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, "length long, documents long")
-    return partial.groupBy("length").agg(F.sum("documents").alias("documents"))
+    return stored(partial.groupBy("length").agg(F.sum("documents").alias("documents")), "lengths")
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
