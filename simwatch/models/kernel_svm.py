@@ -35,6 +35,9 @@ from pyspark.sql.functions import pandas_udf
 
 from simwatch.models.scaling import feature_moments, scale_column
 
+#: Upper bound of an optimiser's steps; fits are meant to end earlier, at their tolerance.
+MAX_ITERATIONS = 1000
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -106,7 +109,7 @@ class KernelSVC(Estimator, _KernelParams, DefaultParamsReadable, DefaultParamsWr
         mapped = dataset.select(array_to_vector(model._mapped(dataset)).alias("z"), "label").persist()
         n = mapped.count()
         svc = LinearSVC(featuresCol="z", labelCol="label", regParam=1.0 / (self.getOrDefault(self.C) * n),
-                        standardization=False, maxIter=100, tol=1e-4)
+                        standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
         fitted = svc.fit(mapped)
         mapped.unpersist()
         return model._set(coefficients=fitted.coefficients.toArray().tolist(),
@@ -144,7 +147,7 @@ class OneClassKernelSVM(Estimator, _KernelParams, DefaultParamsReadable, Default
                     .unionByName(z.select(array_to_vector(F.transform("z", lambda x: -x)).alias("v"),
                                           F.lit(0.0).alias("label")))).persist()
         svc = LinearSVC(featuresCol="v", labelCol="label", fitIntercept=False, standardization=False,
-                        regParam=nu * rho, maxIter=100, tol=1e-4)
+                        regParam=nu * rho, maxIter=MAX_ITERATIONS, tol=1e-4)
         w = svc.fit(mirrored).coefficients.toArray().tolist()
         mirrored.unpersist()
         scores = z.select(_dot(F.col("z"), w, 0.0).alias("s"))

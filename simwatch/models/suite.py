@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from simwatch.models.kernel_svm import (KernelSVC, KernelSVCModel, OneClassKernelSVM,
+from simwatch.models.kernel_svm import (MAX_ITERATIONS, KernelSVC, KernelSVCModel, OneClassKernelSVM,
                                         OneClassKernelSVMModel)
 from simwatch.models.knn import KNNClassifier, KNNModel
 
@@ -35,6 +35,7 @@ MODEL_NAMES = ("NB", "lr", "knn", "rf", "svc", "onesvm")
 MAX_TREE_DEPTH = 30
 TREE_BINS = 128
 FOREST_SEED = 42
+FOREST_PARTITIONS = 8
 TREE_SEED = 7
 
 
@@ -63,7 +64,15 @@ def l1_logistic(n_rows: int, C: float = 100.0, tol: float = 1e-4) -> Pipeline:
     """L1 logistic regression with C relative to the summed log-loss: regParam = 1 / (C n)."""
     return _pipeline(LogisticRegression(featuresCol="fvec", labelCol="label", elasticNetParam=1.0,
                                         regParam=1.0 / (C * max(n_rows, 1)), tol=tol,
-                                        standardization=False, maxIter=100))
+                                        standardization=False, maxIter=MAX_ITERATIONS))
+
+
+def fixed_layout(train: DataFrame) -> DataFrame:
+    """The bounded training rows in partitions and an order that depend on the rows alone.
+
+    A forest draws its samples by partition and position, so this makes its fit repeatable.
+    """
+    return train.repartition(FOREST_PARTITIONS, "iccid").sortWithinPartitions("iccid", "label", "features")
 
 
 def random_forest(trees: int = 10, features_per_split: str = "sqrt", seed: int = FOREST_SEED,
@@ -90,7 +99,7 @@ def fit_model(name: str, train: DataFrame, n_rows: int | None = None):
     if name == "knn":
         return KNNClassifier(k=50).fit(train)
     if name == "rf":
-        return random_forest().fit(train)
+        return random_forest().fit(fixed_layout(train))
     if name == "svc":
         return KernelSVC(gamma=0.01, C=1.0).fit(train)
     if name == "onesvm":
@@ -121,9 +130,10 @@ def fit_suite(train: DataFrame, parallelism: int | None = None) -> dict[str, obj
 
 
 def forest_vote(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Majority of tree votes, a tie going to flagged; ``score`` is the flagged vote share."""
+    """Majority of tree votes, a tie going to flagged; ``score`` is the forest's flagged probability."""
     forest = model.stages[-1]
-    out = model.stages[0].transform(rows)
+    out = forest.transform(model.stages[0].transform(rows))
+    out = out.withColumn("score", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
     votes = []
     for i, tree in enumerate(forest.trees):
         tree = (tree.copy().setFeaturesCol("fvec").setPredictionCol(f"_vote{i}")
@@ -131,8 +141,7 @@ def forest_vote(model: PipelineModel, rows: DataFrame) -> DataFrame:
         out = tree.transform(out).drop(f"_raw{i}", f"_prob{i}")
         votes.append(f"_vote{i}")
     share = sum((F.col(v) for v in votes), F.lit(0.0)) / F.lit(float(len(votes)))
-    return (out.withColumn("score", share).drop(*votes, "fvec")
-            .withColumn("prediction", F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0)))
+    return out.withColumn("prediction", F.when(share >= 0.5, 1.0).otherwise(0.0)).drop(*votes, "fvec")
 
 
 def predict(model, rows: DataFrame) -> DataFrame:

@@ -42,13 +42,14 @@ def duplicate_lines(lines_by_service: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for service, lines in lines_by_service.items():
         parts.append(lines.select(F.lit(service).alias("feed"),
-                                  F.date_sub(file_date("file_name"), 1).alias("day"), "line"))
+                                  F.date_sub(file_date("file_name"), 1).alias("day"),
+                                  F.get(split_fields("line"), 0).alias("record_id"), F.sha2("line", 256).alias("digest")))
     allf = parts[0]
     for p in parts[1:]:
         allf = allf.unionByName(p)
-    dup = allf.groupBy("feed", "day", "line").agg(F.count(F.lit(1)).alias("copies"))
+    dup = allf.groupBy("feed", "day", "record_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
     return dup.where(F.col("copies") > 1).select(
-        "feed", "day", F.get(split_fields("line"), 0).alias("record_id"), "copies")
+        "feed", "day", "record_id", "copies")
 
 
 def late_records(usage: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ WAVES = 3
 
 
 def _waves(lines: DataFrame) -> list[list]:
-    dates = sorted(r["d"] for r in lines.select(file_date("file_name").alias("d")).distinct().collect())
+    days = lines.select(file_date("file_name").alias("d")).where("d IS NOT NULL").distinct()
+    dates = sorted(r["d"] for r in days.collect())
     size = max(1, -(-len(dates) // WAVES))
     return [dates[i:i + size] for i in range(0, len(dates), size)]
 

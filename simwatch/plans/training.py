@@ -55,6 +55,13 @@ def labelled_panels(spark: SparkSession, root: str, start=TRAINING_WEEK, capped_
     return fe.labelled(flagged_panel, fe.FLAGGED_LABEL), fe.labelled(normal_panel, fe.NORMAL_LABEL)
 
 
+def flagged_rows(spark: SparkSession, root: str, start=TRAINING_WEEK) -> DataFrame:
+    """Flagged labelled rows of one week; the normal cohort's panel is not built."""
+    profiles = both_profiles(read_typed_feeds(spark, root)).where(F.col("cohort") == co.FLAGGED)
+    shared_dir(spark)
+    return fe.labelled(weekly_panel(profiles, start).drop("cohort").checkpoint(), fe.FLAGGED_LABEL)
+
+
 def union_labelled_cohorts(spark: SparkSession, root: str) -> DataFrame:
     flagged, normal = labelled_panels(spark, root)
     return flagged.unionByName(normal)
@@ -69,8 +76,7 @@ def shuffle_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    flagged, _ = labelled_panels(spark, root)
-    return fe.holdout_split(flagged, HOLDOUT_FRACTION, HOLDOUT_SEED)
+    return fe.holdout_split(flagged_rows(spark, root), HOLDOUT_FRACTION, HOLDOUT_SEED)
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -244,16 +250,14 @@ def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
     p = prepare(spark, root)
     models_dir = run_dir(spark, "models")
     models = suite.fit_suite(p.train)
-    rows = p.labelled.withColumn("_row", F.xxhash64("iccid", "features", "label"))
     out = None
     for name, model in models.items():
-        before = (suite.predict(model, rows)
-                  .select("_row", "iccid", F.col("prediction").alias("prediction_before")).checkpoint())
+        before = suite.predict(model, p.labelled).select(
+            "iccid", "features", "label", F.col("prediction").alias("prediction_before")).checkpoint()
         suite.save_model(model, f"{models_dir}/{name}")
         again = suite.load_model(name, f"{models_dir}/{name}")
-        after = suite.predict(again, rows).select("_row", "iccid", F.col("prediction").alias("prediction_after"))
-        both = before.join(after, ["_row", "iccid"]).select(
-            F.lit(name).alias("model"), "iccid", "prediction_before", "prediction_after")
+        both = suite.predict(again, before).select(
+            F.lit(name).alias("model"), "iccid", "prediction_before", F.col("prediction").alias("prediction_after"))
         out = both if out is None else out.unionByName(both)
     return out
 
@@ -275,8 +279,7 @@ def score_saved_models(spark: SparkSession, root: str) -> DataFrame:
     models_dir = run_dir(spark, "models")
     train_and_save(spark, root, models_dir)
     models = load_suite(models_dir)
-    flagged, _ = labelled_panels(spark, root, SCORING_WEEK)
-    return score_panel(models, flagged)
+    return score_panel(models, flagged_rows(spark, root, SCORING_WEEK))
 
 
 def diversion_probability(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +287,7 @@ def diversion_probability(spark: SparkSession, root: str) -> DataFrame:
     models_dir = run_dir(spark, "models")
     train_and_save(spark, root, models_dir)
     models = load_suite(models_dir)
-    flagged, normal = labelled_panels(spark, root, SCORING_WEEK)
+    flagged, normal = labelled_panels(spark, root, SCORING_WEEK, capped_normal=False)
     rows = flagged.unionByName(normal)
     out = None
     for name in suite.MODEL_NAMES:
@@ -298,7 +301,7 @@ def diversion_probability(spark: SparkSession, root: str) -> DataFrame:
 def suspicious_normal_cards(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """Normal cards of the next week ranked by the saved naive Bayes model's best probability."""
     models_dir = run_dir(spark, "models")
-    train_and_save(spark, root, models_dir)
+    suite.save_model(suite.fit_model("NB", prepare(spark, root).train), f"{models_dir}/NB")
     nb = suite.load_model("NB", f"{models_dir}/NB")
     _, normal = labelled_panels(spark, root, SCORING_WEEK, capped_normal=False)
     per_card = (suite.predict(nb, normal).groupBy("iccid").agg(F.max("score").alias("probability")))
@@ -324,7 +327,7 @@ def model_presets(spark: SparkSession, root: str) -> DataFrame:
         line_ups[(preset, "tree")] = suite.decision_tree(min_leaf=cfg["tree_min_leaf"])
         line_ups[(preset, "rf")] = suite.random_forest(10, "4", PRESET_FOREST_SEED)
         line_ups[(preset, "rf30")] = suite.random_forest(30, "sqrt", PRESET_FOREST_SEED)
-    fitted = suite.fit_all({key: (lambda est=est: est.fit(p.train)) for key, est in line_ups.items()})
+    fitted = suite.fit_all({key: (lambda est=est: est.fit(suite.fixed_layout(p.train))) for key, est in line_ups.items()})
     out = None
     for (preset, name), model in fitted.items():
         pred = model.transform(p.test)
@@ -342,7 +345,7 @@ def load_labelled_features(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for cohort, label in ((co.FLAGGED, fe.FLAGGED_LABEL), (co.NORMAL, fe.NORMAL_LABEL)):
         sink.write_panel_csv(panels[cohort], f"{base}/{cohort}", single_file=True)
-        text = spark.read.option("header", True).option("escape", '"').schema(text_schema).csv(f"{base}/{cohort}")
+        text = spark.read.options(**sink.PANEL_CSV).schema(text_schema).csv(f"{base}/{cohort}")
         rows = fe.labelled_from_csv(text, label)
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -416,7 +419,7 @@ def account_card_shares(card_scores: DataFrame, card_accounts: DataFrame,
 
 
 def account_diversion_share(spark: SparkSession, root: str) -> DataFrame:
-    """Per account of the scoring week, the share of its cards the saved naive Bayes
+    """Per account of the scoring week, the share of its cards the naive Bayes
     model scores above 0.5, for both cohorts.
 
     Only cards active on all seven days have a panel row and so a score; a
@@ -424,7 +427,7 @@ def account_diversion_share(spark: SparkSession, root: str) -> DataFrame:
     with a high share is a lead for the watchlist; a flagged account with a
     low share shows where the model misses.
     """
-    models = _trained_suite(spark, root)
+    nb = suite.fit_model("NB", prepare(spark, root).train)
     profiles = both_profiles(read_typed_feeds(spark, root))
     start = F.lit(SCORING_WEEK).cast("date")
     week = profiles.where((F.col("day") >= start) & (F.col("day") < F.date_add(start, PANEL_DAYS)))
@@ -435,7 +438,7 @@ def account_diversion_share(spark: SparkSession, root: str) -> DataFrame:
     panel = weekly_panel(week, SCORING_WEEK)
     rows = panel.select("cohort", "iccid", fe.features_of(panel).alias("features"),
                         F.lit(fe.FLAGGED_LABEL).alias("label"))
-    scores = (suite.predict(models["NB"], rows).groupBy("cohort", "iccid")
+    scores = (suite.predict(nb, rows).groupBy("cohort", "iccid")
               .agg(F.max("score").cast("double").alias("probability")))
     pairs = week.select("cohort", "iccid", "account_id").where(F.col("account_id").isNotNull()).distinct()
     return account_card_shares(scores, pairs).select(

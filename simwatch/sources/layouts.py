@@ -84,3 +84,7 @@ DATED_LAYOUTS = USAGE_LAYOUTS + (ACCOUNT_SNAPSHOT,)
 # The seven measures of a daily profile, in profile order.
 MEASURES = ("data_total", "data_up", "data_down", "data_rounded",
             "sms_count", "voice_raw", "voice_rounded")
+
+#: How a panel's CSV files tell a null from an empty name, and keep names as they are.
+PANEL_CSV = {"header": True, "escape": '"', "nullValue": "\\N",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
