@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simwatch.llm.links import components
@@ -22,7 +22,7 @@ from simwatch.llm.tables import read_table, stored
 
 #: Words in a shingle, and the similarity in per cent from which documents are linked.
 WORDS, PERCENT = 5, 80
-REGISTERS, MANTISSA, BAND = 128, 10, 4
+REGISTERS, MANTISSA, BAND = 128, 10, 5
 #: Pairs whose estimate is less than this below the wanted similarity are compared in full.
 #: It is five standard errors of an estimate from 128 registers.
 MARGIN = 0.2
@@ -106,78 +106,107 @@ def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
         sign, "doc_id long, n_shingles long, sum long, mark long, registers binary")
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of set ids whose registers promise the wanted similarity."""
+def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs of set ids whose sizes and registers allow the least wanted similarity."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("signs_a", "signs_b"))
                 sizes = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-                close = estimated_similarity(a, b, *sizes) >= percent / 100 - MARGIN
+                close = estimated_similarity(a, b, *sizes) >= least - MARGIN
                 yield batch.select(["a", "b"]).filter(pa.array(close))
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("registers").alias(f"signs_{name}"))
 
-    near = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
+    near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (least - 1e-9))
     return near.mapInArrow(estimate, "a long, b long")
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``id, shingles`` of the wanted documents, the hashes as bytes."""
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(t.as_py() or b"", words).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+COMPARED = "a long, b long, mark long, linked boolean, size_a long, size_b long, added long, apart array<long>"
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    texts = texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return stored(texts.mapInArrow(hashed, "id long, shingles binary"), "shingle_sets")
 
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each pair with whether the full shingle sets are similar, and the shingles that only one has.
 
-def _confirmed(pairs: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents whose full shingle sets are as similar as wanted."""
+    In ``apart`` the ``added`` shingles that only ``b`` has come first, then those that only ``a``
+    has, each in order.  ``mark`` tells the text of ``a``, should several share its id.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = None, np.zeros(0, np.uint64)
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            rows = []
+            for text_a, text_b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+                if text_a != known:
+                    known, first = text_a, shingle_hashes(text_a or b"", words)
+                second = shingle_hashes(text_b or b"", words)
+                added, gone = np.setdiff1d(second, first, True), np.setdiff1d(first, second, True)
+                linked = 100 * (len(second) - len(added)) >= percent * (len(first) + len(added))
+                rows.append((int(first.sum(dtype=np.uint64).view(np.int64)), linked, len(first), len(second), len(added),
+                             np.concatenate([added, gone]).view(np.int64)))
+            types = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), *(pa.array([r[k] for r in rows], t) for k, t in enumerate(types))],
+                ["a", "b", "mark", "linked", "size_a", "size_b", "added", "apart"])
 
-    both = (pairs.join(shingle_sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(shingle_sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return stored(both.mapInArrow(compare, "a long, b long").distinct(), "similar_pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ends, "doc_id", "left_semi"), "compared_texts")
+    both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
+    return stored(both.mapInArrow(compare, COMPARED), "compared_pairs")
 
 
-def _linkable(members: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
-    """Ids that may have a link to another component.
+def _hubs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """``id, hub``: for each set the most central of the sets that it may be near to.
 
-    Such a document shares at least ``percent`` of its shingles with documents outside its
-    own component; copies with many changes of their own do not.
+    A set is the more central the more sets share its bands, so changed copies of a text
+    gather around the copy with the fewest changes.
     """
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for identity, component, shingles in zip(*(batch.column(c).to_pylist() for c in ("id", "component", "shingles"))):
-                hashes = np.frombuffer(shingles, np.int64)
-                yield pa.RecordBatch.from_pydict({"id": np.full(len(hashes), identity), "component": np.full(len(hashes), component),
-                                                  "shingle": hashes})
+    weights = members.join(members.groupBy("band").agg(F.count("*").alias("crowd")), "band").groupBy("id").agg(F.sum("crowd").alias("weight"))
+    weighed = stored(members.join(weights, "id").select("band", "id", F.struct("weight", -F.col("id")).alias("rank")), "ranked_members")
+    tops = weighed.groupBy("band").agg(F.max("rank").alias("top"))
+    pairs = weighed.join(tops, "band").where("rank < top").select((-F.col("top.col2")).alias("a"), F.col("id").alias("b"))
+    near = _likely(pairs, sets, least).join(weights.select(F.col("id").alias("a"), "weight"), "a")
+    hubs = stored(near.groupBy(F.col("b").alias("id")).agg(F.max(F.struct("weight", -F.col("a"))).alias("top"))
+                  .select("id", (-F.col("top.col2")).alias("hub")), "nearest_hubs")
+    onward = hubs.join(hubs.select(F.col("id").alias("hub"), F.col("hub").alias("a")), "hub").select("a", F.col("id").alias("b"))
+    onward = stored(_likely(onward, sets, least).select(F.col("b").alias("id"), F.col("a").alias("hub")).distinct(), "onward_hubs")
+    return stored(onward.union(hubs.join(onward, "id", "left_anti")), "hubs")
+
+
+def _links_around_hubs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets of the same hub that are still in different groups.
+
+    Call what tells a set from its hub its difference.  Two sets are similar when their
+    differences are nearly the same.  If one of them is not similar to the hub, the differences must
+    share at least ``(1 - slack) / 2`` of the other's, so it is enough to look for pairs
+    that share a shingle in the first part of both differences.
+    """
+    slack = (100 - percent) / (100 + percent)
+    known = compared.select(F.col("a").alias("hub"), "mark", F.col("b").alias("id"), "linked", "size_a", F.col("size_b").alias("size"), "added",
+                            F.size("apart").alias("parts"), "apart").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = known.groupBy("hub", "mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub", "mark")
+    known = stored(known.join(mixed, ["hub", "mark"]), "differences")
+
+    def heads(rows: DataFrame, shared: Column) -> DataFrame:
+        head = F.slice("apart", 1, (F.col("parts") + 1 - F.greatest(F.ceil(shared - 1e-6), F.lit(1))).cast("int"))
+        rows = rows.select("hub", "mark", "id", "component", "size", "parts", "added", F.posexplode(head).alias("place", "shingle"))
+        return rows.withColumns({"added_left": F.greatest(F.col("added") - F.col("place"), F.lit(0)),
+                                 "gone_left": F.col("parts") - F.greatest("added", "place")}).drop("added", "place")
 
-    owners = members.select("id", "component").distinct()
-    shingles = stored(shingle_sets.join(owners, "id").mapInArrow(each, "id long, component long, shingle long"), "shingles")
-    several = stored(shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high").select("shingle"), "common_shingles")
-    common = shingles.join(several, "shingle").groupBy("id").agg(F.count("*").alias("common"))
-    sizes = shingle_sets.select("id", (F.octet_length("shingles") / 8).alias("size")).distinct()
-    return common.join(sizes, "id").where(F.col("common") * 100 >= F.col("size") * percent).select("id")
+    x = heads(known.where("NOT linked"), (F.col("parts") - slack * (F.col("size") + F.col("size_a"))) / 2).alias("x")
+    y = heads(known, (1 - slack) * F.col("parts") / 2).alias("y")
+    most = F.least("x.added_left", "y.added_left") + F.least("x.gone_left", "y.gone_left")
 
+    def enough(shared: Column) -> Column:
+        return 2 * shared >= F.col("x.parts") + F.col("y.parts") - slack * (F.col("x.size") + F.col("y.size")) - 1e-6
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the bands that still hold several components, with the lowest of these."""
-    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return members.join(stored(mixed.select("band", "low"), "mixed_bands"), "band")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("hub", "mark", "shingle")]
+    pairs = x.join(y, [*same, F.col("x.component") != F.col("y.component"), enough(most)])
+    pairs = stored(pairs.select("x.hub", "x.mark", F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs_around_hubs")
+    both = (pairs.alias("p").join(known.alias("x"), [F.col("p.hub") == F.col("x.hub"), F.col("p.mark") == F.col("x.mark"), F.col("p.a") == F.col("x.id")])
+            .join(known.alias("y"), [F.col("p.hub") == F.col("y.hub"), F.col("p.mark") == F.col("y.mark"), F.col("p.b") == F.col("y.id")]))
+    return stored(both.where(enough(F.size(F.array_intersect("x.apart", "y.apart")))).select("p.a", "p.b"), "links_around_hubs")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -188,9 +217,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     tells the document that has it.  Null and empty texts have no shingles and no links.
     A row without doc_id belongs to no group and is kept.
 
-    Documents with the same set count as one.  Those that share a band are first compared
-    with the band's first document.  What is then still in different groups, and shares enough
-    shingles with other groups, is compared pair by pair.
+    Documents with the same set count as one.  Sets that share a band gather around hubs and
+    are compared with their hub.  Sets of one hub that this leaves in different groups are
+    matched by their differences from it; sets that share a band but no hub are compared directly.
     """
     signed = stored(signatures(docs, words), "signatures")
     named = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -198,30 +227,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "sets")
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda k: F.xxhash64(
         k, F.substring("registers", k * 2 * BAND + 1, F.lit(2 * BAND)))))
-    banded = sets.select("id", band.alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "bands")
+    banded = sets.select("id", "n_shingles", band.alias("band"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
     members = stored(banded.join(shared, "band"), "band_members")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        return stored(_likely(pairs.distinct(), sets, percent), "likely_pairs")
-
-    def ends(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("a", "b")).alias("id"))
-
-    pairs = likely(members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    links = _confirmed(pairs, _shingle_sets(docs, ends(pairs), words), percent)
+    # Sets that are similar to a third one are at least this similar to each other.
+    hubs = _hubs(members, sets, 2 * percent / 100 - 1)
+    compared = _compared(hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")), docs, words, percent)
+    links = compared.where("linked").select("a", "b")
     groups = components(links)
-    placed = stored(members.where("id > first").select("band", "id").join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")), "placed_members")
-    unsettled = stored(_mixed(placed).drop("low"), "unsettled_members")
-    shingle_sets = _shingle_sets(docs, unsettled, words)
-    unsettled = stored(unsettled.join(stored(_linkable(unsettled, shingle_sets, percent), "linkable"), "id"), "linkable_members")
-    unsettled = stored(_mixed(unsettled), "mixed_members")
-    across = unsettled.where("component > low").alias("x").join(
-        unsettled.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")))
-    more = _confirmed(likely(across.select(F.col("y.id").alias("a"), F.col("x.id").alias("b"))), shingle_sets, percent)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    links = links.union(_links_around_hubs(compared, groups, percent))
+
+    placed = members.join(hubs, "id", "left").join(groups, "id", "left").select(
+        "band", "id", "n_shingles", F.coalesce("hub", "id").alias("hub"), F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("band").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low < high").select("band")
+    placed = stored(placed.join(several, "band"), "members_of_several_hubs")
+    across = placed.alias("x").join(placed.alias("y"), [
+        F.col("x.band") == F.col("y.band"), F.col("x.id") < F.col("y.id"), F.col("x.hub") != F.col("y.hub"), F.col("x.component") != F.col("y.component"),
+        F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent])
+    across = stored(_likely(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent / 100), "pairs_across_hubs")
+    links = links.union(_compared(across, docs, words, percent).where("linked").select("a", "b"))
+    groups = components(links)
+
     settled = stored(sets.select("sum", "mark", "id").join(groups, "id", "left").select(
         "sum", "mark", F.coalesce("component", "id").alias("set_component")), "settled_sets")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("set_component")).otherwise(F.col("doc_id"))
