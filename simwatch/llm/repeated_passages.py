@@ -166,10 +166,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for identity, mark, text in zip(*(batch.column(c) for c in ("id", "mark", "text"))):
-                hashes, first, count = named_windows(text.as_py())
-                yield pa.RecordBatch.from_pydict({"name": hashes, "id": np.full(len(hashes), identity.as_py()), "mark": np.full(len(hashes), mark.as_py()),
-                                                  "start": first, "windows": count})
+            if batch.num_rows:
+                found = [named_windows(text.as_py()) for text in batch.column("text")]
+                hashes, first, count = (np.concatenate(parts) for parts in zip(*found))
+                identity, mark = (np.repeat(batch.column(c).to_numpy(), [len(f[0]) for f in found]) for c in ("id", "mark"))
+                yield pa.RecordBatch.from_pydict({"name": hashes, "id": identity, "mark": mark, "start": first, "windows": count})
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
@@ -185,7 +186,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         return _sorted_apart((row for batch in batches for row in zip(*(
             batch.column(c).to_pylist() for c in ("id", "mark", "start", "name", "context")))), last=True)
 
-    named = texts.select("id", "mark", "text").mapInArrow(names, "name long, id long, mark long, start long, windows long")
+    named = stored(texts.select("id", "mark", "text").mapInArrow(names, "name long, id long, mark long, start long, windows long"), "named_windows")
     several = stored(named.groupBy("name").count().where("count > 1").select("name"), "repeated_names")
     runs = named.join(several, "name").groupBy("id", "mark").agg(F.collect_set(F.struct("start", "windows", "name")).alias("runs"))
     found = stored(texts.join(stored(runs, "likely_runs"), ["id", "mark"]).mapInArrow(contexts, FOUND), "contexts")
