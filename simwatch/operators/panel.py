@@ -105,20 +105,24 @@ def window_panels(profiles: DataFrame, starts: list[dt.date], days: int = PANEL_
     return weekly_panel(rel, ANCHOR_DAY, days, ("window_start",) + tuple(group_cols))
 
 
+def feature_moments(panels: DataFrame, *keys: str) -> DataFrame:
+    """Per group and panel feature: rows ``n``, mean ``m`` and population deviation ``sd``."""
+    moments = [F.struct(F.lit(c).alias("feature"), F.avg(F.col(c).cast("double")).alias("m"),
+                        F.stddev_pop(F.col(c).cast("double")).alias("sd")) for c in feature_columns()]
+    stats = panels.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.array(*moments).alias("moments"))
+    return stats.select(*keys, "n", F.inline("moments"))
+
+
 def feature_drift(panels: DataFrame, base_start: dt.date, new_start: dt.date) -> DataFrame:
     """Per (cohort, feature): rows, mean and population deviation of the panel of
     ``base_start`` and of ``new_start``, and the new mean's shift in base deviations
     (null where the base deviation is 0).  A cohort missing from one week gets 0
     rows and null moments there.
 
-    ``panels`` come from :func:`window_panels`; the 49 features are unpivoted
-    and reduced per (window, cohort, feature) with partial aggregation.
+    ``panels`` come from :func:`window_panels`; the 49 features are
+    reduced per (window, cohort) before they become rows.
     """
-    feats = list(feature_columns())
-    long = panels.select("window_start", "cohort", *[F.col(c).cast("double") for c in feats]).unpivot(
-        ["window_start", "cohort"], feats, "feature", "value")
-    stats = long.groupBy("window_start", "cohort", "feature").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_pop("value").alias("sd"))
+    stats = feature_moments(panels, "window_start", "cohort")
 
     def week(start: dt.date, prefix: str) -> DataFrame:
         return stats.where(F.col("window_start") == F.lit(start).cast("date")).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from simwatch.operators import cohorts as co
 from simwatch.operators import monitoring as mon
-from simwatch.operators.panel import (feature_drift, panel_columns, sliding_panels, weekly_panel,
+from simwatch.operators.panel import (feature_drift, feature_moments, panel_columns, sliding_panels, weekly_panel,
                                      window_panels)
 from simwatch.operators.profile import PROFILE_COLUMNS, daily_profiles
 from simwatch.operators.sampling import cap_rows
@@ -168,12 +168,8 @@ def panel_feature_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population deviation of every panel feature, per cohort (normal uncapped)."""
     profiles = both_profiles(read_typed_feeds(spark, root))
     panels = weekly_panel(profiles, TRAINING_WEEK)
-    feats = list(panel_columns()[4:])
-    long = panels.select("cohort", *[F.col(c).cast("double") for c in feats]).unpivot(
-        ["cohort"], feats, "feature", "value")
-    return long.groupBy("cohort", "feature").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("stddev"))
+    return feature_moments(panels, "cohort").select(
+        "cohort", "feature", F.col("n").alias("rows"), F.col("m").alias("mean"), F.col("sd").alias("stddev"))
 
 
 def panel_feature_drift(spark: SparkSession, root: str) -> DataFrame:
