@@ -337,10 +337,9 @@ def cumulative_totals(usage: DataFrame, as_of_days: DataFrame) -> DataFrame:
     for D from ``lo`` = max(fd - 1, ld) to the end of ``lo``'s cycle (when
     both days fall in that cycle).  Records are summed per (account, card, fd,
     ld), re-keyed by (account, card, cycle, lo), and a running sum over each
-    (account, card, cycle) yields every as-of day; a grid of days from the
-    card's first ``lo`` to the cycle end supplies the days without new records.
-    Only partial sums and output rows are shuffled, never one row per partial
-    sum and later day.
+    (account, card, cycle) gives the totals from each ``lo`` on.  They hold
+    until the day before the next ``lo``, or to the end of the cycle or of the
+    span, and become one row per day at the very end.
     """
     ld = cal.local_day_of("received_at")
     fd = cal.file_day("day")
@@ -355,16 +354,17 @@ def cumulative_totals(usage: DataFrame, as_of_days: DataFrame) -> DataFrame:
     valid = (partial.where(lo <= hi)
              .select("account_id", "iccid", cal.cycle_start(lo).alias("cycle"), lo.alias("as_of_day"),
                      *us.MEASURES))
+    by_day = Window.partitionBy(*keys).orderBy("as_of_day")
+    last_day = F.lit(as_of_days.agg(F.max("day")).first()[0]).cast("date")
     cycle_end = F.date_sub(F.add_months(F.col("cycle"), 1), 1)
-    grid = (valid.groupBy(*keys).agg(F.min("as_of_day").alias("_first"))
-            .select(*keys, F.explode(F.sequence(F.col("_first"), cycle_end)).alias("as_of_day"),
-                    *[F.lit(0).cast("bigint").alias(m) for m in us.MEASURES]))
-    rows = (valid.unionByName(grid).repartition(*keys)
-            .groupBy(*keys, "as_of_day").agg(*[F.sum(m).alias(m) for m in us.MEASURES]))
-    w = (Window.partitionBy(*keys).orderBy("as_of_day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = rows.select("as_of_day", "account_id", "iccid", *[F.sum(m).over(w).alias(m) for m in us.MEASURES])
-    return running.join(as_of_days.select(F.col("day").alias("as_of_day")), "as_of_day", "left_semi")
+    until = F.least(F.coalesce(F.date_sub(F.lead("as_of_day").over(by_day), 1), cycle_end), last_day)
+    running = (valid.groupBy(*keys, "as_of_day").agg(*[F.sum(m).alias(m) for m in us.MEASURES])
+               .select("account_id", "iccid", "as_of_day", until.alias("until"), *[
+                   F.sum(m).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(m)
+                   for m in us.MEASURES])
+               .where(F.col("as_of_day") <= F.col("until")))
+    daily = running.select(F.explode(F.sequence("as_of_day", "until")).alias("as_of_day"), "account_id", "iccid", *us.MEASURES)
+    return daily.join(as_of_days.select(F.col("day").alias("as_of_day")), "as_of_day", "left_semi")
 
 
 def cumulative_usage(spark: SparkSession, root: str) -> DataFrame:
