@@ -1,19 +1,20 @@
-"""Exact k-nearest-neighbour classification as a blocked Spark join.
-
-Training and query rows are hashed into blocks of bounded size; every
-(query block, training block) pair meets in one ``cogroup`` task, which
-computes exact Euclidean distances with NumPy and keeps each query's local
-``k`` best.  A window then keeps the global ``k`` best per query (at most
-``k`` x training blocks candidates each) and the vote is averaged.  Memory
-per task is bounded by the block size; the work is queries x training rows,
-which is what an exact answer costs.  Identical query vectors are answered
-once.  A tied vote goes to the flagged class (label 1).
+"""Exact k-nearest-neighbour classification.
+
+Training rows up to a stated number are sent once to every executor, and the
+query vectors stream past them where they lie.  Larger training sets are joined
+in blocks: training and query rows are hashed into blocks of bounded size, every
+(query block, training block) pair meets in one ``cogroup`` task, which keeps
+each query's local ``k`` best, and a window keeps the ``k`` best of those.
+Either way the work is queries x training rows, which is what an exact answer
+costs.  Identical query vectors are answered once.  Equal distances are ordered
+by a hash of the training row.  A tied vote goes to the flagged class (label 1).
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 2048
 CHUNK = 64
+#: Training rows that are sent whole to every executor; 49 features make 40 MB of them.
+SHARED_ROWS = 100_000
+#: Numbers that one comparison of queries with all shared rows may hold.
+COMPARED = 1 << 22
 
 CANDIDATE_SCHEMA = "qkey long, qfeatures array<double>, dist double, tkey long, label double"
 
@@ -63,11 +68,40 @@ def local_top_k(k: int):
     return run
 
 
-def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def vote_shares(queries: np.ndarray, train: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """Mean label of each query's ``k`` nearest rows; of equally distant rows the first count."""
+    k = min(k, len(train))
+    step = max(1, COMPARED // train.size)
+    shares = []
+    for at in range(0, len(queries), step):
+        distance = ((queries[at:at + step, None, :] - train[None, :, :]) ** 2).sum(axis=2)
+        farthest = np.partition(distance, k - 1, axis=1)[:, k - 1:k]
+        nearer, tied = distance < farthest, distance == farthest
+        chosen = nearer | (tied & (tied.cumsum(axis=1) <= k - nearer.sum(axis=1, keepdims=True)))
+        shares.append(chosen @ labels / k)
+    return np.concatenate(shares)
+
+
+def _vote_with_shared_rows(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    rows = train.orderBy("tkey").select("tfeatures", "label").collect()
+    shared = train.sparkSession.sparkContext.broadcast(
+        (np.array([r["tfeatures"] for r in rows], np.float64), np.array([r["label"] for r in rows], np.float64)))
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"features": batch["qfeatures"],
+                                    "vote_share": vote_shares(np.vstack(batch["qfeatures"].to_numpy()), *shared.value, k)})
+    return queries.select("qfeatures").mapInPandas(vote, "features array<double>, vote_share double")
+
+
+def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, block_rows: int = BLOCK_ROWS,
+             shared_rows: int = SHARED_ROWS) -> DataFrame:
     """Flagged vote share among each distinct query vector's ``k`` nearest training rows.
 
     ``training`` has ``features`` and ``label``; ``queries`` has ``features``.
-    Returns ``features, vote_share``.
+    Up to ``shared_rows`` training rows are sent to every executor; more are joined
+    in blocks of ``block_rows``.  Returns ``features, vote_share``.
     """
     # Fresh column names on each side: both inputs may descend from one table.
     train = training.select(F.col("features").alias("tfeatures"), F.col("label").alias("label")).withColumn(
@@ -75,6 +109,8 @@ def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, block_rows: i
     q = (queries.select(F.col("features").alias("qfeatures")).distinct()
          .withColumn("qkey", F.xxhash64(F.lit("knn-query"), "qfeatures")))
     n_t = train.count()
+    if 0 < n_t <= shared_rows:
+        return _vote_with_shared_rows(train, q, k)
     n_q = q.count()
     bt = max(1, math.ceil(n_t / block_rows))
     bq = max(1, math.ceil(n_q / block_rows))

@@ -1,6 +1,7 @@
 """Models: exact kNN against brute force, scaler against NumPy, kernel SVM laws, save and load."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from simwatch.models import suite
@@ -18,11 +19,12 @@ def _data(spark, n=300, d=5, seed=0):
     return spark.createDataFrame(rows, "iccid string, features array<double>, label double"), x, y
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("shared_rows", [0, 1000])
+def test_knn_matches_brute_force(spark, shared_rows):
     train, x, y = _data(spark, 400, 4, 1)
     queries, q, _ = _data(spark, 60, 4, 2)
     k = 7
-    got = {tuple(r["features"]): r["vote_share"] for r in knn_vote(train, queries, k, block_rows=64).collect()}
+    got = {tuple(r["features"]): r["vote_share"] for r in knn_vote(train, queries, k, 64, shared_rows).collect()}
     for row in q:
         d = np.sqrt(((x - row) ** 2).sum(axis=1))
         kth = np.sort(d)[k - 1]
