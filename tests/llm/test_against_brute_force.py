@@ -45,6 +45,9 @@ def test_near_duplicate_groups(docs, texts):
 
 
 def test_repeated_lines(docs, texts):
+    # Made-up lines of 4 and 5 words, the fewest that can be similar without being equal, and of 3 and 4, which cannot.
+    short = {200: "tik tak tok tuk\ntik tak tok tuk tek", 201: "pim pam pom pum pem\npam pem pim pom", 202: "zip zap zop\nzip zap zop zup"}
+    docs, texts = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(short.items()), "doc_id long, text string")), texts | short
     earlier, expected = [], set()
     for k, text in texts.items():
         for n, line in enumerate(text.split("\n")):
