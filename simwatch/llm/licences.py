@@ -35,6 +35,10 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 2": "gpl-2-notice",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation version 2": "gpl-2-notice",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation version 3": "gpl-3-notice",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation either version 2 of the license or at your option any later "
     "version": "gpl-2-or-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
@@ -52,7 +56,12 @@ SENTENCES = {
     "licensed under cc by 4.0": "cc-by-4",
     "licensed under cc by sa 4.0": "cc-by-sa-4",
     "licensed under cc by nc 4.0": "cc-by-nc-4",
+    "this work is licensed under cc by 4.0": "cc-by-4",
+    "this work is licensed under cc by sa 4.0": "cc-by-sa-4",
+    "this work is licensed under cc by nc 4.0": "cc-by-nc-4",
     "this work is licensed under a creative commons attribution 4.0 international license": "cc-by-4",
+    "this work is licensed under a creative commons attribution sharealike 4.0 international license": "cc-by-sa-4",
+    "this work is licensed under a creative commons attribution noncommercial 4.0 international license": "cc-by-nc-4",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 #: Licences and the sentence sequences that tell them, in the order in which they are tried.
@@ -79,9 +88,11 @@ RULES = [
 SIGNS = re.compile(r"licen[sc]|permi|redistribut|copyright", re.IGNORECASE)
 #: A sentence that names a licence but is not known.
 UNKNOWN = re.compile(r"\blicen[sc]ed? under\b")
-END = re.compile(r"[.:;!?]+(?=\s|$)")
+#: A text is read in parts that end at a line's end, or at a full stop or the like before white space.
+END = re.compile(r"[.:;!?]+(?=\s|$)|\n")
 WORDS = re.compile(r"\w+(?:\.\d+)*")
-LONGEST = 2 * max(map(len, SENTENCES))
+#: Every run of words with which a known sentence begins.
+BEGINNINGS = {sentence[:m.end()] for sentence in SENTENCES for m in re.finditer(r"\S+", sentence)}
 
 
 def normalised(sentence: str) -> str:
@@ -92,31 +103,28 @@ def normalised(sentence: str) -> str:
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the licence sentences in a text, in order; ``unknown`` for unfamiliar ones.
 
-    A sentence ends at a full stop or the like before white space.  It may be wrapped over
-    several lines, or begin or end with a line that has no such mark, as a heading has not.
+    A known sentence fills one or more parts of the text.  It may be wrapped over several
+    lines, hold marks that end other sentences, as in "free software; you can redistribute
+    it", and begin or end with a line that has no such mark, as a heading has not.
     """
-    found, start = [], 0
-    for end in [*(m.end() for m in END.finditer(text)), len(text)]:
-        part, start = text[start:end], end
-        if not SIGNS.search(part):
-            continue
-        lines = part.split("\n")
-        at = 0
-        while at < len(lines):
-            # The longest run of lines from here that is a known sentence.
-            best, size, joined = None, 0, []
-            for k, line in enumerate(lines[at:], 1):
-                joined.append(line)
-                size += len(line)
-                if size > LONGEST:
-                    break
-                if name := SENTENCES.get(normalised(" ".join(joined))):
-                    best = (name, k)
-            if best:
-                found.append(best[0])
-            elif UNKNOWN.search(normalised(lines[at])):
-                found.append("unknown")
-            at += best[1] if best else 1
+    if not SIGNS.search(text):
+        return []
+    parts = [part for p in END.split(text) if (part := normalised(p))]
+    found, at = [], 0
+    while at < len(parts):
+        # The longest run of parts from here that is a known sentence.
+        best, after, joined = None, at + 1, parts[at]
+        for k in range(at + 1, len(parts) + 1):
+            if joined not in BEGINNINGS:
+                break
+            if name := SENTENCES.get(joined):
+                best, after = name, k
+            joined = f"{joined} {parts[k]}" if k < len(parts) else ""
+        if best:
+            found.append(best)
+        elif UNKNOWN.search(parts[at]):
+            found.append("unknown")
+        at = after
     return found
 
 
