@@ -85,7 +85,7 @@ RULES = [
     ("Unlicense", ("unlicense",)),
 ]
 #: Every known sentence has one of these in it.
-SIGNS = re.compile(r"licen[sc]|permi|redistribut|copyright", re.IGNORECASE)
+SIGNS = re.compile(r"licen[sc]|permi|redistribut|copyright|unencumbered", re.IGNORECASE)
 #: A sentence that names a licence but is not known.
 UNKNOWN = re.compile(r"\blicen[sc]ed? under\b")
 #: A text is read in parts that end at a line's end, or at a full stop or the like before white space.

@@ -46,3 +46,8 @@ def test_official_notices(licence, notice):
 
 def test_every_licence_has_a_notice_here():
     assert {licence for licence, _ in NOTICES} == {licence for licence, _ in licences.RULES}
+
+
+def test_quick_filter_passes_every_known_sentence():
+    assert [s for s in licences.SENTENCES if not licences.SIGNS.search(s)] == []
+    assert licences.sentence_ids("This is free and unencumbered software released into the public domain.") == ["unlicense"]
