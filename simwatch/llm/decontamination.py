@@ -9,6 +9,7 @@ an item and the item-sized part of the document around a hit decides.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -22,8 +23,8 @@ from simwatch.llm.tables import read_table
 EDITS = 0.2
 #: Steps of a walk, letters sampled from it, and walks with rules of their own.
 STEPS, SAMPLED, WALKS = 64, 14, 6
-#: Windows begin at every so many words of a document, and at each word of an item.
-STRIDE = 4
+#: In words longer than this, as in text without spaces, windows begin at every letter.
+LONG_WORD = 20
 #: Items are looked for in blocks of at most so many bytes, and texts in pieces of this size.
 ITEM_BYTES, PIECE = 8 << 20, 1 << 20
 
@@ -34,6 +35,25 @@ def normalised(text: str | None) -> bytes:
     return b" " + b" ".join(words) + b" " if words else b""
 
 
+def window_starts(text: bytes) -> np.ndarray:
+    """Where an item may begin in a normalised text.
+
+    That is after white space and marks, and at every letter of long words and of scripts
+    that can do without spaces, whose letters take three bytes or more.
+    """
+    letters = np.frombuffer(text, np.uint8)
+    spaces = letters == 32
+    wide = letters >= 0xE0
+    alone = (letters >= 128) | ((letters >= 48) & (letters < 58)) | ((letters >= 97) & (letters < 123))
+    begins = wide.copy()
+    begins[1:] |= ~alone[:-1]
+    begins[3:] |= wide[:-3]
+    gaps = np.flatnonzero(spaces)
+    for k in np.flatnonzero(np.diff(gaps) > LONG_WORD + 1):
+        begins[gaps[k]:gaps[k + 1]] = True
+    return np.flatnonzero(begins & ~spaces & ((letters < 128) | (letters >= 0xC0)))
+
+
 def edit_distance_within(item: bytes, text: bytes) -> int:
     """Fewest edits that turn the item into some part of the text, by bit-parallel rows."""
     masks: dict[int, int] = defaultdict(int)
@@ -63,7 +83,7 @@ class ItemFinder:
         wanted = [(k, text) for k, t in items if (text := normalised(t))]
         self.ids, self.items = [k for k, _ in wanted], dict(enumerate(text for _, text in wanted))
         self.places: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        self.short = set()
+        self.short: dict[int, re.Pattern[bytes]] = {}
         for item, text in self.items.items():
             letters = np.frombuffer(text + bytes(STEPS), np.uint8)
             starts = np.flatnonzero(letters[:len(text) - 1] == 32) + 1
@@ -73,9 +93,10 @@ class ItemFinder:
                 for key, start, end in zip(keys.tolist(), starts.tolist(), ends.tolist()):
                     if end <= len(text):
                         self.places[key].add((item, start))
-                        whole |= start <= len(text) // 4
-            if not whole:  # too short for a walk: found only where it stands unchanged
-                self.short.add(item)
+                        # Only a walk that ends before the item does is the same whatever follows.
+                        whole |= start <= len(text) // 4 and end <= len(text) - 2
+            if not whole:  # too short for a walk: found only where it stands unchanged, as whole words
+                self.short[item] = re.compile(rb"(?<![0-9a-z])(?<![\xc3-\xdf][\x80-\xbf])" + re.escape(text.strip()) + rb"(?![0-9a-z\xc3-\xdf])")
         self.known = np.zeros(1 << 20, bool)
         self.known[np.array(list(self.places), np.uint64) >> np.uint64(44)] = True
 
@@ -93,7 +114,7 @@ class ItemFinder:
     def find(self, texts: list[str | None]) -> list[list[dict[str, int]]]:
         """The items in each text, with the fewest edits at which each was found."""
         texts = [normalised(t) for t in texts]
-        found = [{item: 0 for item in self.short if self.items[item] in t} for t in texts]
+        found = [{item: 0 for item, words in self.short.items() if self.items[item].strip() in t and words.search(t)} for t in texts]
         tried: list[set] = [set() for _ in texts]
         for owners, begins, letters, starts, pieces in self._pieces(texts):
             for walk in range(WALKS):
@@ -117,9 +138,10 @@ class ItemFinder:
         """
         owners, begins, parts, starts, size = [], [], [], [], 0
         for owner, text in enumerate(texts):
+            every = window_starts(text)
             for begin in range(0, len(text), PIECE):
                 part = text[begin:begin + PIECE + STEPS]
-                own = (np.flatnonzero(np.frombuffer(part, np.uint8)[:PIECE] == 32) + 1)[::STRIDE]
+                own = every[slice(*np.searchsorted(every, [begin, begin + PIECE]))] - begin
                 owners.append(owner)
                 begins.append(size - begin)
                 parts.append(part + bytes(STEPS))

@@ -105,6 +105,22 @@ def test_edited_items_are_found(texts):
     assert not any(finder.find(list(texts.values())))
 
 
+def test_unchanged_short_items_are_found():
+    """Made-up items of 20 to 60 letters, in documents where they follow any number of words, in quotes or without spaces."""
+    draw = random.Random(6)
+    items = [" ".join(draw.choices(WORDS, k=k))[:n].strip() for k, n in [(14, n) for n in range(20, 60)] * 3]
+    signs = [chr(0x4E00 + k) for k in range(400)]
+    joined = ["".join(draw.choices(signs, k=k)) for k in range(8, 24)] + ["".join(draw.choices(WORDS, k=k)) for k in range(9, 16)]
+    finder = decontamination.ItemFinder(list(enumerate(items + joined)))
+    for words in range(5):
+        before = " ".join(draw.choices(WORDS, k=words))
+        texts = [form.format(before, item) for form in ("{} {} and more", '{} "{}", and more', "{} \u201c{}\u201d and more") for item in items]
+        assert all({"item_id": k % len(items), "edits": 0} in f for k, f in enumerate(finder.find(texts)))
+    glued = ["".join(draw.choices(signs, k=11)) + item + "".join(draw.choices(signs, k=30)) for item in joined[:16]]
+    glued += ["".join(draw.choices(WORDS, k=5)) + item + " and more" for item in joined[16:]]
+    assert all({"item_id": k + len(items), "edits": 0} in f for k, f in enumerate(finder.find(glued)))
+
+
 def test_classifier_on_texts_it_has_not_seen():
     draw = random.Random(4)
     texts = [" ".join(w + ("$$$" if bad and draw.random() < 0.3 else "") for w in draw.choices(WORDS, k=60)).encode() for bad in (0, 1) * 150]
