@@ -38,12 +38,20 @@ COMPARED = 1 << 22
 CANDIDATE_SCHEMA = "qkey long, qfeatures array<double>, dist double, tkey long, label double"
 
 
+def nearest(distance: np.ndarray, k: int) -> np.ndarray:
+    """Marks the ``k`` smallest distances of each row; of equal ones the first count."""
+    farthest = np.partition(distance, k - 1, axis=1)[:, k - 1:k]
+    nearer, tied = distance < farthest, distance == farthest
+    return nearer | (tied & (tied.cumsum(axis=1) <= k - nearer.sum(axis=1, keepdims=True)))
+
+
 def local_top_k(k: int):
     def run(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(train) == 0:
             return pd.DataFrame({"qkey": pd.Series([], dtype="int64"), "qfeatures": pd.Series([], dtype=object),
                                  "dist": pd.Series([], dtype="float64"), "tkey": pd.Series([], dtype="int64"),
                                  "label": pd.Series([], dtype="float64")})
+        train = train.sort_values("tkey")
         q = np.vstack(queries["qfeatures"].to_numpy()).astype(np.float64)
         t = np.vstack(train["tfeatures"].to_numpy()).astype(np.float64)
         tkeys = train["tkey"].to_numpy()
@@ -55,13 +63,11 @@ def local_top_k(k: int):
         for s in range(0, len(q), CHUNK):
             block = q[s:s + CHUNK]
             d2 = ((block[:, None, :] - t[None, :, :]) ** 2).sum(axis=2)
-            idx = np.argpartition(d2, kk - 1, axis=1)[:, :kk] if kk < len(t) else np.tile(
-                np.arange(len(t)), (len(block), 1))
-            for r in range(len(block)):
-                sel = idx[r]
+            for r, chosen in enumerate(nearest(d2, kk)):
+                sel = np.flatnonzero(chosen)
                 out_q.extend([qkeys[s + r]] * len(sel))
                 out_f.extend([qfeat[s + r]] * len(sel))
-                out_d.extend(np.sqrt(d2[r, sel]).tolist())
+                out_d.extend(d2[r, sel].tolist())
                 out_t.extend(tkeys[sel].tolist())
                 out_l.extend(labels[sel].tolist())
         return pd.DataFrame({"qkey": out_q, "qfeatures": out_f, "dist": out_d, "tkey": out_t, "label": out_l})
@@ -75,10 +81,7 @@ def vote_shares(queries: np.ndarray, train: np.ndarray, labels: np.ndarray, k: i
     shares = []
     for at in range(0, len(queries), step):
         distance = ((queries[at:at + step, None, :] - train[None, :, :]) ** 2).sum(axis=2)
-        farthest = np.partition(distance, k - 1, axis=1)[:, k - 1:k]
-        nearer, tied = distance < farthest, distance == farthest
-        chosen = nearer | (tied & (tied.cumsum(axis=1) <= k - nearer.sum(axis=1, keepdims=True)))
-        shares.append(chosen @ labels / k)
+        shares.append(nearest(distance, k) @ labels / k)
     return np.concatenate(shares)
 
 
