@@ -4,28 +4,16 @@ import sys
 import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if REPO not in sys.path:
-    sys.path.insert(0, REPO)
+for folder in (REPO, os.path.join(REPO, "tests")):
+    if folder not in sys.path:
+        sys.path.insert(0, folder)
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+from local_spark import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from pyspark.sql import SparkSession
-
-    ckpt = tmp_path_factory.mktemp("checkpoints")
-    s = (SparkSession.builder.master("local[4]")
-         .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
-         .config("spark.driver.memory", "8g")
-         .config("spark.checkpoint.dir", str(ckpt))
-         .config("spark.sql.session.timeZone", "UTC")
-         .getOrCreate())
-    s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
+    session = local_session(str(tmp_path_factory.mktemp("checkpoints")))
+    yield session
+    session.stop()

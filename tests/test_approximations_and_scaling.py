@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows
-from conftest import data_dir
+from local_spark import data_dir
 from simwatch.operators import features as fe
 from simwatch.plans import reports, training
 from simwatch.plans.reference_sql import shared_ctes

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_dir
+from local_spark import data_dir
 from simwatch.plans import reports
 from simwatch.sources.layouts import MEASURES
 

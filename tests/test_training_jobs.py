@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from local_spark import data_dir
 from simwatch.plans import training
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from local_spark import data_dir
 from simwatch.operators.panel import panel_columns, sliding_panels, weekly_panel, window_panels
 from simwatch.plans.feeds import read_typed_feeds
 from simwatch.plans.profiles import both_profiles
