@@ -15,6 +15,7 @@ diagonal only, and no run is missed.  The work grows as words times the logarith
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import compress
 
@@ -47,8 +48,9 @@ def words_in_pieces(text: bytes) -> Iterator[list[bytes]]:
 
 def numbered_words(text: bytes) -> np.ndarray:
     """The text's words as numbers; equal words have equal numbers."""
-    known: dict[bytes, int] = {}
-    pieces = [np.fromiter((known.setdefault(w, len(known)) for w in piece), np.int64, len(piece)) for piece in words_in_pieces(text)]
+    known: defaultdict[bytes, int] = defaultdict()
+    known.default_factory = known.__len__  # a new word takes the next number
+    pieces = [np.fromiter(map(known.__getitem__, piece), np.int64, len(piece)) for piece in words_in_pieces(text)]
     return np.concatenate(pieces) if pieces else np.zeros(0, np.int64)
 
 

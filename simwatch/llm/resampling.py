@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -68,7 +69,7 @@ class WordScanner:
     """Aho-Corasick dictionary over the words of some texts."""
 
     def __init__(self, texts: list[bytes]):
-        words = sorted({word for text in texts for word in text.split(b" ")} - {b""})
+        words = sorted(set().union(*map(bytes.split, texts)))
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, word in enumerate(words):
             self.finder.add_word(f" {word.decode(errors='surrogateescape')} ", number)
@@ -82,7 +83,7 @@ class WordScanner:
         if not self.finder:
             return np.zeros(0, np.int64)
         found = self.finder.iter(f" {text.decode(errors='surrogateescape')} ")
-        return np.fromiter((number for _, number in found), np.int64)
+        return np.fromiter(map(itemgetter(1), found), np.int64)
 
     def buckets(self, text: bytes) -> tuple[int, np.ndarray]:
         """How many words the text has, and the buckets of its words and of its pairs."""
