@@ -45,8 +45,8 @@ def exact_copies(docs: DataFrame, hashed: Callable[[Column], Column] = content_h
     rows = stored(texts.select("doc_id", "hash", F.sha2("text", 256).alias("text_sha256")), "hashed_documents")
     groups = stored(_groups(texts).drop("text"), "groups_of_copies")
 
-    collided = groups.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash")
-    settled = groups.join(collided, "hash", "left_anti")
+    answers = groups.groupBy("hash").agg(F.count("*").alias("texts"), F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    settled, collided = answers.where("texts = 1").drop("texts"), answers.where("texts > 1").select("hash")
     large = F.col("group_size") * LARGE_GROUPS > (groups.agg(F.sum("group_size")).first()[0] or 0)
     hot = F.broadcast(settled.where(large))
     found = rows.join(hot, "hash").unionByName(rows.join(hot, "hash", "left_anti").join(settled.where(~large), "hash"))
