@@ -48,7 +48,7 @@ def parse_utc(text: Column | str) -> Column:
         return F.substring(t, pos, n).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
-    return F.when(t.rlike(r"^[0-9]{14}$"), ts)
+    return F.when(t.rlike(r"^[0-9]{12}[0-5][0-9]$"), ts)
 
 
 def file_day(day: Column | str, lag_days: int = FILE_LAG_DAYS) -> Column:

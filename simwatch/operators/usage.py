@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simwatch.functions.calendar import CYCLE_START_DAY, cycle_start, local_day_of
 from simwatch.operators.cohorts import qualifying_usage
 from simwatch.sources.layouts import MEASURES
 
@@ -60,3 +61,20 @@ def card_rate_attributes(data: DataFrame, sms: DataFrame, voice: DataFrame) -> D
     """Distinct (feed, day, card, plan, zone) over qualifying records of all accounts."""
     return (all_usage(data, sms, voice)
             .select("feed", "day", "iccid", "plan_id", "zone_id").distinct())
+
+
+def cycle_statement(usage: DataFrame) -> DataFrame:
+    """Usage per billing cycle and account, as known when the cycle closed and as delivered too late for it.
+
+    ``usage`` are qualifying measure rows with ``received_at``.  A record belongs to the cycle of
+    the local day on which it was received, and is late when its file's logical day lies after
+    that cycle.  Records without a real time are left out.
+    """
+    start = cycle_start(local_day_of("received_at"))
+    end = F.date_add(F.trunc(F.add_months("cycle_start", 1), "month"), CYCLE_START_DAY - 2)
+    late = F.coalesce(F.col("day") > F.col("cycle_end"), F.lit(False))
+    billed = {"data": "data_rounded", "sms": "sms_count", "voice": "voice_rounded"}
+    sums = [F.sum(F.when(when, F.col(measure)).otherwise(0)).alias(f"{service}_{name}")
+            for service, measure in billed.items() for name, when in (("at_close", ~late), ("late", late))]
+    return (usage.where(F.col("received_at").isNotNull()).withColumn("cycle_start", start).withColumn("cycle_end", end)
+            .groupBy("cycle_start", "cycle_end", "account_id").agg(*sums))
