@@ -26,11 +26,6 @@ def labelled(panel: DataFrame, label: float) -> DataFrame:
                         F.lit(float(label)).alias("label"))
 
 
-def union_labelled_cohorts(flagged_panel: DataFrame, normal_panel: DataFrame) -> DataFrame:
-    """Flagged rows labelled 1.0 followed by normal rows labelled 0.0."""
-    return labelled(flagged_panel, FLAGGED_LABEL).unionByName(labelled(normal_panel, NORMAL_LABEL))
-
-
 def holdout_split(flagged: DataFrame, fraction: float = 0.4, seed: int = 4) -> DataFrame:
     """Flagged labelled rows with ``side`` 'train' or 'test', decided per card."""
     return flagged.withColumn("side", holdout_side("iccid", fraction, seed))

@@ -117,10 +117,3 @@ def daily_profiles(data: DataFrame, sms: DataFrame, voice: DataFrame, snapshot:
         "cohort", "day", "iccid",
         F.when(F.col("_eligible"), F.col("day")).alias("snapshot_day"),
         *PROFILE_COLUMNS[3:])
-
-
-def daily_profile(data: DataFrame, sms: DataFrame, voice: DataFrame, snapshot: DataFrame,
-                  directory: DataFrame, watchlist: DataFrame, cohort: str, **eligibility) -> DataFrame:
-    """Daily profile of one cohort, in the 18-column profile layout (day first)."""
-    both = daily_profiles(data, sms, voice, snapshot, directory, watchlist, **eligibility)
-    return both.where(F.col("cohort") == cohort).select(*PROFILE_COLUMNS)

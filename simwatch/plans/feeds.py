@@ -20,9 +20,6 @@ class TypedFeeds:
     directory: DataFrame
     watchlist: DataFrame
 
-    def usage(self, service: str) -> DataFrame:
-        return {"data": self.data, "sms": self.sms, "voice": self.voice}[service]
-
 
 def typed_feeds(tables: FeedTables, with_received_at: bool = False) -> TypedFeeds:
     return TypedFeeds(

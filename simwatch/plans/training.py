@@ -47,7 +47,11 @@ def week_panels(spark: SparkSession, root: str, start=TRAINING_WEEK) -> DataFram
 
 def labelled_panels(spark: SparkSession, root: str, start=TRAINING_WEEK, capped_normal: bool = True):
     """(flagged labelled rows, normal labelled rows) of the week starting ``start``."""
-    panels = week_panels(spark, root, start)
+    return labelled_cohorts(week_panels(spark, root, start), capped_normal)
+
+
+def labelled_cohorts(panels: DataFrame, capped_normal: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(flagged labelled rows, normal labelled rows) of one week's panels."""
     flagged_panel = panels.where(F.col("cohort") == co.FLAGGED).drop("cohort")
     normal_panel = panels.where(F.col("cohort") == co.NORMAL).drop("cohort")
     if capped_normal:
@@ -123,8 +127,11 @@ class Prepared:
 
 def prepare(spark: SparkSession, root: str) -> Prepared:
     """Checkpointed training set (lineage cut in the shared folder) and its parts."""
-    shared_dir(spark)
-    flagged, normal = labelled_panels(spark, root)
+    return prepared_rows(*labelled_panels(spark, root))
+
+
+def prepared_rows(flagged: DataFrame, normal: DataFrame) -> Prepared:
+    shared_dir(flagged.sparkSession)
     # Repartitioning by card lets adaptive execution size the partitions of this
     # bounded table, so iterative fits do not pay for many near-empty tasks.
     ts = training_set(flagged, normal).repartition("iccid").checkpoint()
@@ -227,8 +234,13 @@ def report_rows(predictions: DataFrame) -> DataFrame:
 
 
 def train_and_save(spark: SparkSession, root: str, models_dir: str) -> DataFrame:
+    """Fit the six models on the training week, save them and write the score report."""
+    return fit_and_save(prepare(spark, root), models_dir)
+
+
+def fit_and_save(p: Prepared, models_dir: str) -> DataFrame:
     """Fit the six models, save each by name under ``models_dir``, write the score report."""
-    p = prepare(spark, root)
+    spark = p.train.sparkSession
     models = suite.fit_suite(p.train)
     for name, model in models.items():
         suite.save_model(model, f"{models_dir}/{name}")

@@ -89,9 +89,6 @@ def load_voice_usage(lines: DataFrame, with_received_at: bool = False) -> DataFr
     return _finish_usage(_typed(parse_lines(lines, VOICE_USAGE), VOICE_USAGE), with_received_at)
 
 
-USAGE_LOADERS = {"data": load_data_usage, "sms": load_sms_usage, "voice": load_voice_usage}
-
-
 def load_account_snapshot(lines: DataFrame) -> DataFrame:
     """Account snapshot rows stamped with the file's (logical) day.
 

@@ -37,6 +37,3 @@ class FeedTables:
     def read(cls, spark: SparkSession, root: str) -> "FeedTables":
         return cls(*(read_table(spark, root, n) for n in (
             DATA_LINES, SMS_LINES, VOICE_LINES, SNAPSHOT_LINES, DIRECTORY_LINES, WATCHLIST)))
-
-    def usage_lines(self, service: str) -> DataFrame:
-        return {"data": self.data_lines, "sms": self.sms_lines, "voice": self.voice_lines}[service]

@@ -23,7 +23,7 @@ DELIVERED_NAME = r"file_name=([^/]+)/"
 
 def stream_delivered_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream ``(file_name, line)`` rows from files arriving under ``folder``, oldest first."""
-    reader = spark.readStream.format("text").option("latestFirst", "false")
+    reader = spark.readStream.format("text").option("latestFirst", "false").option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = reader.option("recursiveFileLookup", "true").load(folder)

@@ -2,27 +2,28 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from simwatch.operators.panel import weekly_panel
 from simwatch.sinks.files import profile_text_line, write_panel_csv, write_profile_text
-from simwatch.sources.lines import read_feed_files
+from simwatch.sources.lines import read_dated_files
 from simwatch.sources.saved import read_panel_csv, read_profile_text
 
 
-def test_read_feed_files_by_day(spark, tmp_path):
-    # delivered file contents invented for the test
-    (tmp_path / "P_20240302_DataUsage_0.txt").write_text("a|b\nc|d\n")
-    (tmp_path / "P_20240303_DataUsage_0.txt").write_text("e|f\n")
-    (tmp_path / "P_20240303_SMSUsage_0.txt").write_text("x\n")
-    df = read_feed_files(spark, str(tmp_path), "P", "DataUsage", [dt.date(2024, 3, 2), dt.date(2024, 3, 3)])
-    assert sorted(tuple(r) for r in df.collect()) == [
-        ("P_20240302_DataUsage_0.txt", "a|b"), ("P_20240302_DataUsage_0.txt", "c|d"),
-        ("P_20240303_DataUsage_0.txt", "e|f")]
-    with pytest.raises(AnalysisException):
-        read_feed_files(spark, str(tmp_path), "P", "DataUsage", [dt.date(2024, 3, 4)]).collect()
+def test_read_dated_files(spark, tmp_path):
+    """Delivered files made up for the test: two share a date, one day has none, and lines hold spaces and nothing."""
+    files = {"P_20240302_DataUsage_0.txt": " a|b| |\n\nc\r|\u7a9c\u5361||\n", "P_20240302_DataUsage_1.txt": "c\nc\n", "P_20240304_DataUsage_0.txt": "late\n",
+             "P_20240305_DataUsage_0.txt": "other day\n", "P_20240301_AcctSnapshot_0.txt": "account", "P_20240302_AcctSnapshot_0.txt": "",
+             "P_20240302_SMSUsage_0.txt": "sms\n", "P_20240302_Notes_0.txt": "note\n", "customer_directory.txt": "customer\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+    found = sorted(map(tuple, read_dated_files(spark, str(tmp_path), days).collect()))
+    assert found == sorted(
+        [("DataUsage", days[0], "P_20240302_DataUsage_0.txt", line) for line in (" a|b| |", "", "c\r|\u7a9c\u5361||")]
+        + [("DataUsage", days[0], "P_20240302_DataUsage_1.txt", "c")] * 2 + [("DataUsage", days[2], "P_20240304_DataUsage_0.txt", "late")]
+        + [("AcctSnapshot", days[0], "P_20240301_AcctSnapshot_0.txt", "account"), ("SMSUsage", days[0], "P_20240302_SMSUsage_0.txt", "sms")])
+    assert read_dated_files(spark, str(tmp_path), [dt.date(2020, 1, 1)]).count() == 0
 
 
 PROFILE_SCHEMA = ("cohort string, day date, iccid string, snapshot_day date, account_id string, "
