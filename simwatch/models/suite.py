@@ -16,8 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.classification import (DecisionTreeClassifier, NaiveBayes, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from simwatch.models.kernel_svm import (MAX_ITERATIONS, KernelSVC, KernelSVCModel, OneClassKernelSVM,
-                                        OneClassKernelSVMModel)
+from simwatch.models.kernel_svm import KernelSVC, KernelSVCModel, OneClassKernelSVM, OneClassKernelSVMModel
 from simwatch.models.knn import KNNClassifier, KNNModel
+from simwatch.models.l1_logistic import L1Logistic, L1LogisticModel
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,13 +60,6 @@ def naive_bayes() -> Pipeline:
     return _pipeline(NaiveBayes(featuresCol="fvec", labelCol="label", modelType="gaussian"))
 
 
-def l1_logistic(n_rows: int, C: float = 100.0, tol: float = 1e-4) -> Pipeline:
-    """L1 logistic regression with C relative to the summed log-loss: regParam = 1 / (C n)."""
-    return _pipeline(LogisticRegression(featuresCol="fvec", labelCol="label", elasticNetParam=1.0,
-                                        regParam=1.0 / (C * max(n_rows, 1)), tol=tol,
-                                        standardization=False, maxIter=MAX_ITERATIONS))
-
-
 def fixed_layout(train: DataFrame) -> DataFrame:
     """The bounded training rows in partitions and an order that depend on the rows alone.
 
@@ -90,12 +83,12 @@ def decision_tree(min_leaf: int = 1, seed: int = TREE_SEED) -> Pipeline:
                                             maxBins=TREE_BINS))
 
 
-def fit_model(name: str, train: DataFrame, n_rows: int | None = None):
+def fit_model(name: str, train: DataFrame):
     """Fit one named model on labelled training rows."""
     if name == "NB":
         return naive_bayes().fit(train)
     if name == "lr":
-        return l1_logistic(n_rows if n_rows is not None else train.count()).fit(train)
+        return L1Logistic(C=100.0, tol=1e-4).fit(train)
     if name == "knn":
         return KNNClassifier(k=50).fit(train)
     if name == "rf":
@@ -124,8 +117,7 @@ def fit_all(fits: dict[str, Callable[[], object]], parallelism: int | None = Non
 
 def fit_suite(train: DataFrame, parallelism: int | None = None) -> dict[str, object]:
     """The six models fitted on the same training rows, concurrently."""
-    n = train.count()
-    fits = {name: (lambda name=name: fit_model(name, train, n)) for name in MODEL_NAMES}
+    fits = {name: (lambda name=name: fit_model(name, train)) for name in MODEL_NAMES}
     return fit_all(fits, parallelism)
 
 
@@ -154,7 +146,7 @@ def predict(model, rows: DataFrame) -> DataFrame:
             "fvec", "rawPrediction", "probability")
     elif isinstance(model, KNNModel):
         out = out.withColumnRenamed("vote_share", "score")
-    else:
+    elif "margin" in out.columns:
         out = out.withColumnRenamed("margin", "score")
     return out
 
@@ -162,7 +154,7 @@ def predict(model, rows: DataFrame) -> DataFrame:
 SCORE_KIND = {"NB": "probability", "lr": "probability", "rf": "probability", "knn": "vote_share",
               "svc": "margin", "onesvm": "margin"}
 
-LOADERS = {"NB": PipelineModel, "lr": PipelineModel, "rf": PipelineModel, "knn": KNNModel,
+LOADERS = {"NB": PipelineModel, "lr": L1LogisticModel, "rf": PipelineModel, "knn": KNNModel,
            "svc": KernelSVCModel, "onesvm": OneClassKernelSVMModel}
 
 

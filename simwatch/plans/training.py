@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from simwatch.models import suite
+from simwatch.models.l1_logistic import L1Logistic
 from simwatch.models.scaling import PopulationStandardScaler
 from simwatch.operators import cohorts as co
 from simwatch.operators import features as fe
@@ -332,10 +333,9 @@ PRESET_FOREST_SEED = 531
 def model_presets(spark: SparkSession, root: str) -> DataFrame:
     """Detection rate per (preset, model) for the alternative line-ups, all fitted concurrently."""
     p = prepare(spark, root)
-    n = p.train.count()
     line_ups = {}
     for preset, cfg in PRESETS.items():
-        line_ups[(preset, "lr")] = suite.l1_logistic(n, C=cfg["lr_C"])
+        line_ups[(preset, "lr")] = L1Logistic(C=cfg["lr_C"])
         line_ups[(preset, "tree")] = suite.decision_tree(min_leaf=cfg["tree_min_leaf"])
         line_ups[(preset, "rf")] = suite.random_forest(10, "4", PRESET_FOREST_SEED)
         line_ups[(preset, "rf30")] = suite.random_forest(30, "sqrt", PRESET_FOREST_SEED)

@@ -29,8 +29,3 @@ def test_forest_predictions_do_not_depend_on_partitions(spark):
         model = suite.fit_model("rf", rows.repartition(parts))
         found.append({r.iccid: (r.prediction, round(r.score, 12)) for r in suite.predict(model, rows).collect()})
     assert found[0] == found[1] == found[2]
-
-
-def test_logistic_fit_ends_before_its_limit(spark):
-    model = suite.fit_model("lr", labelled_rows(spark))
-    assert model.stages[-1].summary.totalIterations < suite.MAX_ITERATIONS
