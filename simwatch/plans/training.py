@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,10 +91,15 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(rows).select("iccid", "label", "scaled")
 
 
-def reliable_normal_rows(flagged_train: DataFrame, normal: DataFrame) -> DataFrame:
+def called_normal(flagged_train: DataFrame, normal: DataFrame) -> DataFrame:
     """Normal rows that naive Bayes, fitted on training-side rows of both cohorts, predicts normal."""
     nb = suite.naive_bayes().fit(flagged_train.select("iccid", "features", "label").unionByName(normal))
-    kept = nb.transform(normal).where(F.col("prediction") == 0.0).select("iccid", "features", "label")
+    return nb.transform(normal).where(F.col("prediction") == 0.0).select("iccid", "features", "label")
+
+
+def reliable_normal_rows(flagged_train: DataFrame, normal: DataFrame) -> DataFrame:
+    """As ``called_normal``, but an error if no row is left to train on."""
+    kept = called_normal(flagged_train, normal)
     if kept.isEmpty():
         raise ValueError("label cleaning kept no normal rows; the panels are too small to train on")
     return kept
@@ -455,3 +461,51 @@ def account_diversion_share(spark: SparkSession, root: str) -> DataFrame:
     pairs = week.select("cohort", "iccid", "account_id").where(F.col("account_id").isNotNull()).distinct()
     return account_card_shares(scores, pairs).select(
         "cohort", "account_id", "cards", "cards_above", "share")
+
+
+FOLDS = 3
+FOLD_SEED = 11
+
+
+def with_fold(rows: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
+    """Add ``fold``, which depends on the card alone, so all rows of a card share it."""
+    return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "iccid"), F.lit(folds)).cast("int"))
+
+
+def fold_predictions(rows: DataFrame, fold: int) -> DataFrame | None:
+    """``model, label, prediction`` for a fold's rows, by the suite fitted on all other folds.
+
+    Labels are cleaned and features scaled on those other folds only.  None if they lack a class.
+    """
+    columns = ("iccid", "features", "label")
+    others, own = rows.where(F.col("fold") != fold).select(*columns), rows.where(F.col("fold") == fold).select(*columns)
+    flagged, normal = (others.where(F.col("label") == label) for label in (fe.FLAGGED_LABEL, fe.NORMAL_LABEL))
+    if flagged.isEmpty() or normal.isEmpty():
+        return None
+    train = flagged.unionByName(called_normal(flagged, normal)).repartition("iccid").checkpoint()
+    if train.where(F.col("label") == fe.NORMAL_LABEL).isEmpty():
+        return None
+    return _suite_predictions(suite.fit_suite(train), own).select("model", "label", "prediction")
+
+
+def fold_rates(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Detection and false-alarm rate of every model over labelled rows, each judged by models that never saw its card."""
+    shared_dir(rows.sparkSession)
+    rows = with_fold(rows, folds).checkpoint()
+    flagged = F.col("label") == fe.FLAGGED_LABEL
+    judged = [fold_predictions(rows, fold) for fold in range(folds)]
+    if any(found is None for found in judged):
+        counts = rows.agg(F.count_if(flagged), F.count_if(~flagged)).first()
+        return rows.sparkSession.createDataFrame(
+            [(name, *counts, None, None) for name in suite.MODEL_NAMES],
+            "model string, flagged_rows long, normal_rows long, detection_rate double, false_alarm_rate double")
+    called = (F.col("prediction") == 1.0).cast("double")
+    return reduce(DataFrame.unionByName, judged).groupBy("model").agg(
+        F.count_if(flagged).alias("flagged_rows"), F.count_if(~flagged).alias("normal_rows"),
+        F.avg(F.when(flagged, called)).alias("detection_rate"), F.avg(F.when(~flagged, called)).alias("false_alarm_rate"))
+
+
+def cross_validated_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Detection and false-alarm rates of the six models over the training week, three-fold by card."""
+    flagged, normal = labelled_panels(spark, root, capped_normal=False)
+    return fold_rates(flagged.unionByName(normal))
