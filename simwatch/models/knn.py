@@ -1,13 +1,12 @@
 """Exact k-nearest-neighbour classification.
 
-Training rows up to a stated number are sent once to every executor, and the
-query vectors stream past them where they lie.  Larger training sets are joined
-in blocks: training and query rows are hashed into blocks of bounded size, every
-(query block, training block) pair meets in one ``cogroup`` task, which keeps
-each query's local ``k`` best, and a window keeps the ``k`` best of those.
-Either way the work is queries x training rows, which is what an exact answer
-costs.  Identical query vectors are answered once.  Equal distances are ordered
-by a hash of the training row.  A tied vote goes to the flagged class (label 1).
+Training rows are sent to every executor, a bounded part at a time, and the query vectors stream
+past each part where they lie, keeping the nearest rows found so far.  Within a part the rows are
+grouped around pivots.  A group is skipped when, by the triangle inequality, none of its rows
+can be nearer than the k-th row found already, so most distances are never computed.
+
+Identical query vectors are answered once.  Equal distances are ordered by a hash of the training
+row.  A tied vote goes to the flagged class (label 1).
 """
 
 from __future__ import annotations
@@ -23,110 +22,102 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simwatch.session import shared_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 2048
-CHUNK = 64
-#: Training rows that are sent whole to every executor; 49 features make 40 MB of them.
+#: Training rows in one part; 49 features make 40 MB of them.
 SHARED_ROWS = 100_000
-#: Numbers that one comparison of queries with all shared rows may hold.
+#: Groups around pivots in a part.
+PIVOTS = 64
+#: Numbers that one comparison of queries with training rows may hold.
 COMPARED = 1 << 22
 
-CANDIDATE_SCHEMA = "qkey long, qfeatures array<double>, dist double, tkey long, label double"
-
-
-def nearest(distance: np.ndarray, k: int) -> np.ndarray:
-    """Marks the ``k`` smallest distances of each row; of equal ones the first count."""
-    farthest = np.partition(distance, k - 1, axis=1)[:, k - 1:k]
-    nearer, tied = distance < farthest, distance == farthest
-    return nearer | (tied & (tied.cumsum(axis=1) <= k - nearer.sum(axis=1, keepdims=True)))
-
-
-def local_top_k(k: int):
-    def run(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0 or len(train) == 0:
-            return pd.DataFrame({"qkey": pd.Series([], dtype="int64"), "qfeatures": pd.Series([], dtype=object),
-                                 "dist": pd.Series([], dtype="float64"), "tkey": pd.Series([], dtype="int64"),
-                                 "label": pd.Series([], dtype="float64")})
-        train = train.sort_values("tkey")
-        q = np.vstack(queries["qfeatures"].to_numpy()).astype(np.float64)
-        t = np.vstack(train["tfeatures"].to_numpy()).astype(np.float64)
-        tkeys = train["tkey"].to_numpy()
-        labels = train["label"].to_numpy()
-        kk = min(k, len(t))
-        out_q, out_f, out_d, out_t, out_l = [], [], [], [], []
-        qkeys = queries["qkey"].to_numpy()
-        qfeat = queries["qfeatures"].to_numpy()
-        for s in range(0, len(q), CHUNK):
-            block = q[s:s + CHUNK]
-            d2 = ((block[:, None, :] - t[None, :, :]) ** 2).sum(axis=2)
-            for r, chosen in enumerate(nearest(d2, kk)):
-                sel = np.flatnonzero(chosen)
-                out_q.extend([qkeys[s + r]] * len(sel))
-                out_f.extend([qfeat[s + r]] * len(sel))
-                out_d.extend(d2[r, sel].tolist())
-                out_t.extend(tkeys[sel].tolist())
-                out_l.extend(labels[sel].tolist())
-        return pd.DataFrame({"qkey": out_q, "qfeatures": out_f, "dist": out_d, "tkey": out_t, "label": out_l})
-    return run
-
-
-def vote_shares(queries: np.ndarray, train: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Mean label of each query's ``k`` nearest rows; of equally distant rows the first count."""
-    k = min(k, len(train))
-    step = max(1, COMPARED // train.size)
-    shares = []
-    for at in range(0, len(queries), step):
-        distance = ((queries[at:at + step, None, :] - train[None, :, :]) ** 2).sum(axis=2)
-        shares.append(nearest(distance, k) @ labels / k)
-    return np.concatenate(shares)
-
-
-def _vote_with_shared_rows(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    rows = train.orderBy("tkey").select("tfeatures", "label").collect()
-    shared = train.sparkSession.sparkContext.broadcast(
-        (np.array([r["tfeatures"] for r in rows], np.float64), np.array([r["label"] for r in rows], np.float64)))
-
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+NEAREST = "qfeatures array<double>, distances array<double>, keys array<long>, labels array<double>"
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2)
+
+
+class TrainingPart:
+    """Training rows grouped around pivots, each group with the distance of its farthest row."""
+
+    def __init__(self, features: np.ndarray, keys: np.ndarray, labels: np.ndarray):
+        self.pivots = features[np.argsort(keys)[:PIVOTS]]
+        step = max(1, COMPARED // self.pivots.size)
+        away = [squared_distances(features[at:at + step], self.pivots) for at in range(0, len(features), step)]
+        groups = np.concatenate([d.argmin(1) for d in away])
+        radius = np.sqrt(np.concatenate([d.min(1) for d in away]))
+        self.groups = [(features[g], keys[g], labels[g], radius[g].max(initial=0)) for g in (groups == p for p in range(len(self.pivots)))]
+
+    def improve(self, queries: np.ndarray, distances: np.ndarray, keys: np.ndarray, labels: np.ndarray) -> int:
+        """Put nearer rows into each query's nearest ones, in place; returns how many distances that took."""
+        compared = 0
+        to_pivot = np.sqrt(squared_distances(queries, self.pivots))
+        own = to_pivot.argmin(1)
+        for first in (True, False):
+            for p, (features, group_keys, group_labels, radius) in enumerate(self.groups):
+                # Room for rounding: measures reach 10 digits, and a group must never be skipped wrongly.
+                least = to_pivot[:, p] - radius - 1e-9 * (to_pivot[:, p] + radius)
+                chosen = np.flatnonzero((own == p) if first else (own != p) & (least <= np.sqrt(distances[:, -1])))
+                step = max(1, COMPARED // max(features.size, 1))
+                for rows in (chosen[at:at + step] for at in range(0, len(chosen), step) if len(features)):
+                    both = np.hstack([distances[rows], squared_distances(queries[rows], features)])
+                    both_keys = np.hstack([keys[rows], np.broadcast_to(group_keys, (len(rows), len(group_keys)))])
+                    both_labels = np.hstack([labels[rows], np.broadcast_to(group_labels, (len(rows), len(group_labels)))])
+                    best = np.lexsort((both_keys, both), axis=1)[:, :distances.shape[1]]
+                    for target, values in ((distances, both), (keys, both_keys), (labels, both_labels)):
+                        target[rows] = np.take_along_axis(values, best, 1)
+                    compared += len(rows) * len(features)
+        return compared
+
+
+def _past_part(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each query with its nearest rows, after looking at these training rows too."""
+    local = rows.select("tfeatures", "tkey", "label").toPandas()
+    shared = queries.sparkSession.sparkContext.broadcast((np.vstack(local["tfeatures"].to_numpy()), local["tkey"].to_numpy(), local["label"].to_numpy()))
+
+    def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TrainingPart(*shared.value)
         for batch in batches:
             if len(batch):
-                yield pd.DataFrame({"features": batch["qfeatures"],
-                                    "vote_share": vote_shares(np.vstack(batch["qfeatures"].to_numpy()), *shared.value, k)})
-    return queries.select("qfeatures").mapInPandas(vote, "features array<double>, vote_share double")
+                found = [np.vstack(batch[c].to_numpy()).copy() for c in ("qfeatures", "distances", "keys", "labels")]
+                part.improve(*found)
+                yield pd.DataFrame({"qfeatures": batch["qfeatures"], **dict(zip(("distances", "keys", "labels"), map(list, found[1:])))})
+
+    return queries.mapInPandas(improve, NEAREST)
 
 
-def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, block_rows: int = BLOCK_ROWS,
-             shared_rows: int = SHARED_ROWS) -> DataFrame:
+def knn_vote(training: DataFrame, queries: DataFrame, k: int = 50, shared_rows: int = SHARED_ROWS) -> DataFrame:
     """Flagged vote share among each distinct query vector's ``k`` nearest training rows.
 
-    ``training`` has ``features`` and ``label``; ``queries`` has ``features``.
-    Up to ``shared_rows`` training rows are sent to every executor; more are joined
-    in blocks of ``block_rows``.  Returns ``features, vote_share``.
+    ``training`` has ``features`` and ``label``; ``queries`` has ``features``.  Returns
+    ``features, vote_share``; the share is null without training rows.
     """
     # Fresh column names on each side: both inputs may descend from one table.
-    train = training.select(F.col("features").alias("tfeatures"), F.col("label").alias("label")).withColumn(
+    train = training.select(F.col("features").alias("tfeatures"), F.col("label").cast("double").alias("label")).withColumn(
         "tkey", F.xxhash64(F.lit("knn-train"), "tfeatures", "label"))
-    q = (queries.select(F.col("features").alias("qfeatures")).distinct()
-         .withColumn("qkey", F.xxhash64(F.lit("knn-query"), "qfeatures")))
-    n_t = train.count()
-    if 0 < n_t <= shared_rows:
-        return _vote_with_shared_rows(train, q, k)
-    n_q = q.count()
-    bt = max(1, math.ceil(n_t / block_rows))
-    bq = max(1, math.ceil(n_q / block_rows))
-    tb = train.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))).withColumn(
-        "tb", F.pmod(F.col("tkey"), F.lit(bt)))
-    qb = q.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))).withColumn(
-        "qb", F.pmod(F.col("qkey"), F.lit(bq)))
-    cand = (qb.groupBy("qb", "tb").cogroup(tb.groupBy("qb", "tb"))
-            .applyInPandas(local_top_k(k), CANDIDATE_SCHEMA))
-    w = Window.partitionBy("qkey").orderBy("dist", "tkey")
-    best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return best.groupBy("qkey").agg(F.first("qfeatures").alias("features"), F.avg("label").alias("vote_share")
-                                    ).select("features", "vote_share")
+    distinct = queries.select(F.col("features").alias("qfeatures")).distinct()
+    size = train.count()
+    if not size:
+        return distinct.select(F.col("qfeatures").alias("features"), F.lit(None).cast("double").alias("vote_share"))
+    places, parts = F.lit(min(k, size)), math.ceil(size / shared_rows)
+    found = distinct.select(
+        "qfeatures", F.array_repeat(F.lit(math.inf), places).alias("distances"),
+        F.array_repeat(F.lit(2 ** 63 - 1), places).alias("keys"), F.array_repeat(F.lit(0.0), places).alias("labels"))
+    if parts == 1:
+        found = _past_part(found, train)
+    else:
+        shared_dir(train.sparkSession)
+        dealt = train.repartition(parts).withColumn("part", F.spark_partition_id()).checkpoint()
+        for part in range(parts):
+            found = _past_part(found, dealt.where(F.col("part") == part)).checkpoint()
+    share = F.aggregate("labels", F.lit(0.0), lambda total, label: total + label) / F.size("labels")
+    return found.select(F.col("qfeatures").alias("features"), share.alias("vote_share"))
 
 
 class KNNClassifier(Estimator, MLWritable):

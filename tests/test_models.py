@@ -19,12 +19,12 @@ def _data(spark, n=300, d=5, seed=0):
     return spark.createDataFrame(rows, "iccid string, features array<double>, label double"), x, y
 
 
-@pytest.mark.parametrize("shared_rows", [0, 1000])
+@pytest.mark.parametrize("shared_rows", [90, 1000])
 def test_knn_matches_brute_force(spark, shared_rows):
     train, x, y = _data(spark, 400, 4, 1)
     queries, q, _ = _data(spark, 60, 4, 2)
     k = 7
-    got = {tuple(r["features"]): r["vote_share"] for r in knn_vote(train, queries, k, 64, shared_rows).collect()}
+    got = {tuple(r["features"]): r["vote_share"] for r in knn_vote(train, queries, k, shared_rows).collect()}
     for row in q:
         d = np.sqrt(((x - row) ** 2).sum(axis=1))
         kth = np.sort(d)[k - 1]

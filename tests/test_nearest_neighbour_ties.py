@@ -1,12 +1,30 @@
-"""Ties at the last neighbour are broken alike, however the training rows are sent."""
+"""Nearest rows are exact, ties are settled by key, and far groups are skipped."""
 
-from simwatch.models.knn import knn_vote
+import numpy as np
+import pytest
 
+from simwatch.models.knn import TrainingPart
 
-def test_equally_distant_rows_vote_alike_on_both_paths(spark):
-    training = spark.createDataFrame([([float(x), float(y)], float((x * x + 3 * y + x * y) % 5 < 2)) for x in range(20) for y in range(20)],
-                                     "features array<double>, label double")
-    queries = training.select("features").where("features[0] % 4 = 1")
-    shared, blocks = ({tuple(r.features): round(r.vote_share, 9) for r in knn_vote(training, queries, 7, 200, rows).collect()}
-                      for rows in (1000, 0))
-    assert shared == blocks and len(shared) == 100
+
+def direct(queries, features, keys, k):
+    """Keys of each query's nearest rows, by computing every distance."""
+    away = ((queries[:, None] - features[None]) ** 2).sum(2)
+    return np.array([keys[np.lexsort((keys, row))[:k]] for row in away])
+
+
+@pytest.mark.parametrize("spread", [1, 1000])
+def test_nearest_rows_with_ties(spread):
+    """Made-up whole-numbered rows around a few places, so that many distances are equal."""
+    draw = np.random.default_rng(6)
+    places = draw.integers(0, 5, (12, 4)) * spread
+    features = (places[draw.integers(0, 12, 3000)] + draw.integers(0, 3, (3000, 4))).astype(float)
+    queries = (places[draw.integers(0, 12, 200)] + draw.integers(0, 3, (200, 4))).astype(float)
+    keys, k = draw.permutation(3000), 20
+    found = np.full((200, k), np.inf), np.full((200, k), 2 ** 63 - 1), np.zeros((200, k))
+    compared = 0
+    for part in (slice(0, 1000), slice(1000, 3000)):
+        compared += TrainingPart(features[part], keys[part], keys[part] % 2.0).improve(queries, *found)
+    assert (found[1] == direct(queries, features, keys, k)).all()
+    assert (found[2] == found[1] % 2).all()
+    if spread == 1000:
+        assert compared < 0.3 * queries.shape[0] * features.shape[0]
