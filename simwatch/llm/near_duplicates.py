@@ -258,13 +258,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
 def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of each group, with its columns unchanged; of repeated rows, one."""
-    groups = near_duplicate_groups(docs, words, percent)
-    kept = stored(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
+    groups = near_duplicate_groups(docs, words, percent).where("doc_id IS NOT NULL")
+    by_id = groups.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    # Most ids keep their only row, so the full rows meet just the few others.
+    others = stored(by_id.where("NOT kept OR rows > 1"), "dropped_or_repeated")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    once = rows.join(kept.where("rows = 1").select(F.col("doc_id").alias("id")), "id", "left_semi").select("row")
-    repeated = (rows.join(kept.where("rows > 1").select(F.col("doc_id").alias("id")), "id", "left_semi")
-                .withColumn("text", F.col("row.text")).dropDuplicates(["id", "text"]).select("row"))
-    return once.union(repeated).union(rows.where("id IS NULL").select("row")).select("row.*")
+    found, repeated = rows.join(others, "id", "left_anti").select("row"), others.where("kept")
+    if not repeated.isEmpty():
+        several = rows.join(repeated, "id", "left_semi").withColumn("text", F.col("row.text"))
+        found = found.union(several.dropDuplicates(["id", "text"]).select("row"))
+    return found.select("row.*")
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
