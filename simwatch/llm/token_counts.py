@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,27 @@ from simwatch.llm.tables import read_table, stored
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer cuts a text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What the pattern takes for white space.  The tokenizer's search fails on stretches of about a
+#: million such characters, so it is spared those of more than ``LONG``.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LONG = 100_000
 #: Lengths are summed in blocks of so many, and the blocks' totals are then added up.
 BLOCK = 64
 
 
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of the text.  White space is one piece, but for the last sign before other text, which starts the next one."""
+    count = start = 0
+    if len(text) > LONG:
+        for blanks in BLANKS.finditer(text):
+            if blanks.end() - blanks.start() > LONG:
+                end = blanks.end() - (blanks.end() < len(text))
+                count += len(encoding.encode_ordinary(text[start:blanks.start()]))
+                count += len(encoding._encode_single_piece(text[blanks.start():end]))
+                start = end
+    return count + len(encoding.encode_ordinary(text[start:]))
+
+
 def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Number of documents of each encoded length.  A null or empty text has length 0.
 
@@ -34,14 +53,12 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=table, special_tokens={})
         found: Counter[int] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found[len(encoding.encode_ordinary((text.as_py() or b"").decode("utf-8", "replace")))] += 1
+                found[token_count(encoding, (text.as_py() or b"").decode("utf-8", "replace"))] += 1
         yield pa.RecordBatch.from_pydict({"length": pa.array(found.keys(), pa.int64()),
                                           "documents": pa.array(found.values(), pa.int64())})
 
