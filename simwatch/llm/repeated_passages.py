@@ -1,14 +1,17 @@
 """Passages of at least 100 bytes that stand earlier in the corpus, found by sorting suffixes.
 
-Every window of 100 bytes is named by the smallest hash of the 32-byte strings in it.  Only
-windows named by a string that occurs more than once can repeat.  Their suffixes meet by
-that name and are sorted the deep-shallow way: multikey quicksort orders them by their first
-24 bytes, and blind tries, which look only at the places where suffixes part, order those
-that still agree.  Suffixes that agree in 100 bytes stand together, the earliest first.
+Every window of 100 bytes is named by the smallest hash of the 32-byte strings in it, and
+neighbours of one name form a run.  Equal windows have equal names.  Inside a repeated
+passage whole runs are equal, so only the first of equal runs matters further.  Runs that
+share their name but differ meet, and their suffixes are sorted the deep-shallow way:
+multikey quicksort orders them by their first 24 bytes, and blind tries, which look only at
+the places where suffixes part, order those that still agree.  Suffixes that agree in 100
+bytes stand together, the earliest first.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,10 @@ LENGTH, NAME = 100, 32
 SHALLOW = 24
 #: Bytes of text around the names that one task sorts at a time.
 SORTED_BYTES = 4 << 20
+#: Where more different runs than this share a name, their windows are told apart one by one on all machines.
+SHARED = 20000
+#: A run's first window and its number of windows, which is below 128, make one number.
+PLACE = 128
 #: Texts are named in pieces of this size.
 PIECE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -37,15 +44,15 @@ def _powers(base: int) -> np.ndarray:
 POWERS, INVERSES = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
-def named_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share a name: the names' hashes, each run's first window, and its length."""
+def named_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that share a name: the names' hashes, hashes of the runs' bytes, their first windows and lengths."""
     found = [_named_piece(text[at:at + PIECE + LENGTH - 1], at) for at in range(0, max(len(text) - LENGTH + 1, 0), PIECE)]
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _named_piece(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _named_piece(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     letters = BYTE_VALUES[np.frombuffer(text, np.uint8)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * POWERS[:len(letters)])])
     hashes = (sums[NAME:] - sums[:-NAME]) * INVERSES[:len(letters) - NAME + 1]
@@ -60,7 +67,9 @@ def _named_piece(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         low = np.minimum(low[:span - width], low[width - span:])
     places = (low & np.uint64((1 << 24) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(places, prepend=-1))
-    return hashes[places[first]].view(np.int64), first + at, np.diff(first, append=len(places))
+    count = np.diff(first, append=len(places))
+    whole = (sums[first + count - 1 + LENGTH] - sums[first]) * INVERSES[first]
+    return hashes[places[first]].view(np.int64), whole.view(np.int64), first + at, count
 
 
 def _groups(labels: list[np.ndarray]) -> np.ndarray:
@@ -125,32 +134,57 @@ def repeated_windows(contexts: list[bytes]) -> list[np.ndarray]:
     return np.split(again, ends[:-1])
 
 
-FOUND = "id long, mark long, start long, stop long, name long, context binary"
+RUN = "id long, mark long, place long, name long"
 
 
-def _sorted_apart(rows: Iterator[tuple[int, int, int, int, bytes]], last: bool) -> Iterator[pa.RecordBatch]:
-    """Sort contexts in portions; give the repeated stretches, and the contexts that others may repeat."""
+def _first_of_equal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From runs sorted by name, bytes and place: those that repeat an earlier one, without name, and those to be compared.
+
+    The latter are the first of equal runs where other runs share their name.  A name at either
+    end of the sorted part may go on in the next part, so its runs are always compared.
+    """
+    def told(repeated: np.ndarray, compared: np.ndarray) -> pa.RecordBatch:
+        rows = np.concatenate([repeated, compared])
+        named = np.arange(len(rows)) < len(repeated)
+        return pa.RecordBatch.from_arrays([*(pa.array(rows[:, k]) for k in (2, 3, 4)), pa.array(rows[:, 0], mask=named)], ["id", "mark", "place", "name"])
+
+    last, held, shares = np.zeros((0, 5), np.int64), np.zeros((0, 5), np.int64), True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.concatenate([last, np.column_stack([batch.column(c).to_numpy() for c in ("name", "bytes", "id", "mark", "place")])])
+        agree = rows[1:] == rows[:-1]
+        again, same_row = agree[:, :2].all(1), agree.all(1)
+        if not len(last):
+            again, same_row = np.append(False, again), np.append(False, same_row)
+        own = rows[len(last):]
+        firsts = np.concatenate([held, own[~again]])
+        neighbours = firsts[1:, 0] == firsts[:-1, 0]
+        compared = np.append(shares, neighbours) | np.append(neighbours, False)
+        last, held, shares = own[-1:], firsts[-1:], compared[-1]
+        yield told(own[again & ~same_row], firsts[:-1][compared[:-1]])
+    if len(held):
+        yield told(held[:0], held)
+
+
+def _sorted_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches that repeat earlier ones among the runs of each name, which come one name after the other."""
     def settled(portion: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
         portion = sorted({r[:3]: r for r in portion}.values(), key=lambda r: r[:3])
         out = []
-        for row, again in zip(portion, repeated_windows([r[4] for r in portion])):
-            identity, mark, start, name, context = row
-            if not last and not again.all():
-                out.append((identity, mark, start, None, name, context))
-                continue
+        for (identity, mark, start, *_), again in zip(portion, repeated_windows([r[4] for r in portion])):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], again, [0]])))
-            out += [(identity, mark, start + int(a), start + int(b) - 1 + LENGTH, None, None) for a, b in edges.reshape(-1, 2)]
-        types = [pa.int64()] * 5 + [pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(types)],
-                                          ["id", "mark", "start", "stop", "name", "context"])
+            out += [(identity, mark, start + int(a), start + int(b) - 1 + LENGTH) for a, b in edges.reshape(-1, 2)]
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], pa.int64()) for k in range(4)], ["id", "mark", "start", "stop"])
 
     portion, size = [], 0
-    for row in rows:
-        portion.append(row)
-        size += len(row[4])
-        if size >= SORTED_BYTES and not last:
-            yield settled(portion)
-            portion, size = [], 0
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("id", "mark", "start", "name", "context"))):
+            if size >= SORTED_BYTES and row[3] != portion[-1][3]:
+                yield settled(portion)
+                portion, size = [], 0
+            portion.append(row)
+            size += len(row[4])
     if portion:
         yield settled(portion)
 
@@ -168,32 +202,48 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 found = [named_windows(text.as_py()) for text in batch.column("text")]
-                hashes, first, count = (np.concatenate(parts) for parts in zip(*found))
+                hashes, whole, first, count = (np.concatenate(parts) for parts in zip(*found))
                 identity, mark = (np.repeat(batch.column(c).to_numpy(), [len(f[0]) for f in found]) for c in ("id", "mark"))
-                yield pa.RecordBatch.from_pydict({"name": hashes, "id": identity, "mark": mark, "start": first, "windows": count})
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for batch in batches:
-                for identity, mark, text, runs in zip(*(batch.column(c) for c in ("id", "mark", "text", "runs"))):
-                    text = text.as_py()
-                    for run in runs.as_py():
-                        yield (identity.as_py(), mark.as_py(), run["start"], run["name"],
-                               text[run["start"]:run["start"] + run["windows"] - 1 + LENGTH])
-        return _sorted_apart(rows(), last=False)
-
-    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sorted_apart((row for batch in batches for row in zip(*(
-            batch.column(c).to_pylist() for c in ("id", "mark", "start", "name", "context")))), last=True)
-
-    named = stored(texts.select("id", "mark", "text").mapInArrow(names, "name long, id long, mark long, start long, windows long"), "named_windows")
-    several = stored(named.groupBy("name").count().where("count > 1").select("name"), "repeated_names")
-    runs = named.join(several, "name").groupBy("id", "mark").agg(F.collect_set(F.struct("start", "windows", "name")).alias("runs"))
-    found = stored(texts.join(stored(runs, "likely_runs"), ["id", "mark"]).mapInArrow(contexts, FOUND), "contexts")
-    waiting = found.where("context IS NOT NULL")
-    size = waiting.agg(F.sum(F.octet_length("context"))).first()[0] or 0
-    final = waiting.repartition(max(1, -(-size // SORTED_BYTES)), "name").mapInArrow(together, FOUND)
-    return found.where("context IS NULL").union(final).select("id", "mark", "start", "stop")
+                yield pa.RecordBatch.from_pydict({"name": hashes, "bytes": whole, "id": identity, "mark": mark, "place": first * PLACE + count})
+
+    def cut_out(batches: Iterator[pa.RecordBatch], single: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for identity, mark, text, runs in zip(*(batch.column(c) for c in ("id", "mark", "text", "runs"))):
+                text, rows = text.as_py(), []
+                for run in runs.as_py():
+                    start, count = divmod(run["place"], PLACE)
+                    if single and run["hot"]:
+                        rows += [(k, None, hashlib.blake2b(text[k:k + LENGTH], digest_size=16).digest()) for k in range(start, start + count)]
+                    elif not single and not run["hot"]:
+                        rows.append((start, run["name"], text[start:start + count - 1 + LENGTH]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([identity.as_py()] * len(rows), pa.int64()), pa.array([mark.as_py()] * len(rows), pa.int64()),
+                     *(pa.array([r[k] for r in rows], t) for k, t in enumerate([pa.int64(), pa.int64(), pa.binary()]))],
+                    ["id", "mark", "start", "name", "context"])
+
+    order = ["name", "bytes", "id", "mark", "place"]
+    named = texts.select("id", "mark", "text").mapInArrow(names, "name long, bytes long, id long, mark long, place long")
+    runs = stored(named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_first_of_equal_runs, RUN), "runs")
+    start = F.shiftright("place", 7)
+    equal = runs.where("name IS NULL").select("id", "mark", start.alias("start"), (start + F.col("place") % PLACE + LENGTH - 1).alias("stop"))
+
+    compared = runs.where("name IS NOT NULL")
+    hot = compared.groupBy("name").count().where(F.col("count") > SHARED).select("name", F.lit(True).alias("hot"))
+    wanted = stored(compared.join(hot, "name", "left").groupBy("id", "mark").agg(
+        F.collect_list(F.struct("place", "name", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("runs")), "compared_runs")
+    context = "id long, mark long, start long, name long, context binary"
+    several = texts.join(wanted, ["id", "mark"]).select("id", "mark", "text", "runs").mapInArrow(lambda batches: cut_out(batches, False), context)
+    parts = several.repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_by_name, "id long, mark long, start long, stop long")
+    found = equal.union(parts)
+
+    crowded = wanted.where(F.exists("runs", lambda run: run["hot"]))
+    if crowded.isEmpty():
+        return found
+    single = texts.join(crowded, ["id", "mark"]).select("id", "mark", "text", "runs").mapInArrow(lambda batches: cut_out(batches, True), context)
+    windows = stored(single.select("id", "mark", "start", "context").distinct(), "crowded_windows")
+    earliest = windows.groupBy("context").agg(F.min(F.struct("id", "mark", "start")).alias("first"), F.count("*").alias("count")).where("count > 1")
+    later = windows.join(earliest, "context").where(F.struct("id", "mark", "start") != F.col("first"))
+    return found.union(later.select("id", "mark", "start", F.col("start") + LENGTH))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

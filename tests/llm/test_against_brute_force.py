@@ -58,7 +58,10 @@ def test_repeated_lines(docs, texts):
     assert {(r.doc_id, r.line_no) for r in repeated_lines.repeated_lines(docs).collect()} == expected
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("shared", [repeated_passages.SHARED, 1])
+def test_repeated_passages(docs, texts, shared, monkeypatch):
+    """Also where names count as crowded as soon as two runs share them."""
+    monkeypatch.setattr(repeated_passages, "SHARED", shared)
     seen, expected = set(), {}
     for k, text in texts.items():
         raw = text.encode()
