@@ -49,6 +49,15 @@ def _centres(points: np.ndarray, count: int, random: np.random.Generator, passes
     return centres
 
 
+def _apart(centres: np.ndarray, distance: float) -> np.ndarray:
+    """The centres without those that lie closer than this to an earlier one that stays."""
+    kept = np.ones(len(centres), bool)
+    for k in range(len(centres)):
+        if kept[k]:
+            kept[k + 1:] &= ((centres[k + 1:] - centres[k]) ** 2).sum(1) >= distance ** 2
+    return centres[kept]
+
+
 @dataclass
 class Quantiser:
     """Centres of the lists, and for each subspace the codes' vectors."""
@@ -57,9 +66,10 @@ class Quantiser:
     codes: np.ndarray
 
     @classmethod
-    def learn(cls, sample: np.ndarray, lists: int, seed: int = 0) -> Quantiser:
+    def learn(cls, sample: np.ndarray, lists: int, reach: float, seed: int = 0) -> Quantiser:
+        """Centres stand at least ``reach`` apart, so that a dense group is not cut into many lists."""
         random = np.random.default_rng(seed)
-        centres = _centres(sample, lists, random)
+        centres = _apart(_centres(sample, lists, random), reach)
         rest = cls._split(sample - centres[_nearest(sample, centres)[:, 0]])
         codes = [_centres(rest[:, k], CODES, random) for k in range(rest.shape[1])]
         return cls(centres, np.stack(codes))
@@ -118,7 +128,9 @@ def _linked_in_block(left: pa.Table, right: pa.Table, quantiser: Quantiser, cosi
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
     near = quantiser.distances(queries, right.column("list")[0].as_py(), codes) - right.column("lost").to_numpy() <= reach
     q, m = np.nonzero(near & (ids[:, None] != others))
-    close = np.einsum("ij,ij->i", queries[q], members[m]) >= cosine
+    rows, row = np.unique(q, return_inverse=True)
+    columns, column = np.unique(m, return_inverse=True)
+    close = (queries[rows] @ members[columns].T)[row, column] >= cosine
     q, m = q[close], m[close]
     # Where a member looks into the other's list too, that search counts the link for the member.
     probes = np.array(right.column("probes").to_pylist()).reshape(len(members), -1)
@@ -173,7 +185,7 @@ def _links(vectors: DataFrame, rows: int, cosine: float) -> DataFrame:
     """``id, n_links, root`` from each block in which a vector has links."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
     units = _units([np.array(v, np.float64).tobytes() for v in sample])
-    quantiser = Quantiser.learn(units, min(MOST_LISTS, max(1, round(math.sqrt(rows)))))
+    quantiser = Quantiser.learn(units, min(MOST_LISTS, max(1, round(math.sqrt(rows)))), math.sqrt(2 - 2 * cosine))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

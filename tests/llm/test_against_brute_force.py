@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from simwatch.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, repeated_passages, sharding
+from simwatch.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, repeated_passages, sharding, vectors
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra", "so") for b in ("na", "pe", "ri", "to", "vu", "xen", "zol")]
 
@@ -132,3 +132,17 @@ def test_classifier_on_texts_it_has_not_seen():
     assert ((net.scores(texts[200:]) >= 0.5) == labels[200:]).mean() > 0.95
     whole = net.scores([b"ab" * 10 ** 6 + texts[1]])
     assert 0 <= whole[0] < 0.5
+
+
+def test_links_in_a_dense_group(spark):
+    """Made-up vectors, a third of them different but near-equal: their links must not be lost between lists."""
+    draw = np.random.default_rng(2)
+    centre = draw.normal(size=64)
+    rows = np.concatenate([draw.normal(size=(2000, 64)), centre / np.linalg.norm(centre) + 0.03 * draw.normal(size=(1000, 64))])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (units @ units.T >= vectors.COSINE).sum(1) - 1
+    table = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.linked_vectors(table).collect()}
+    assert expected.sum() > 100000
+    assert all(found[k] <= n for k, n in enumerate(expected.tolist()))
+    assert sum(found.values()) >= 0.9 * expected.sum()
