@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from simwatch.models import knn
 from simwatch.models.knn import TrainingPart
 
 
@@ -28,3 +29,15 @@ def test_nearest_rows_with_ties(spread):
     assert (found[2] == found[1] % 2).all()
     if spread == 1000:
         assert compared < 0.3 * queries.shape[0] * features.shape[0]
+
+
+def test_few_rows_are_measured_exactly(monkeypatch):
+    """Most rows are ruled out by a bound, although all lie so close together that no group can be skipped."""
+    draw = np.random.default_rng(8)
+    features, queries, keys, k = draw.normal(5e6, 1e6, (4000, 20)), draw.normal(5e6, 1e6, (300, 20)), draw.permutation(4000), 10
+    measured, measure = [], knn.squared_distances
+    monkeypatch.setattr(knn, "squared_distances", lambda a, b: measured.append(measure(a, b)) or measured[-1])
+    found = np.full((300, k), np.inf), np.full((300, k), 2 ** 63 - 1), np.zeros((300, k))
+    TrainingPart(features, keys, keys % 2.0).improve(queries, *found)
+    assert (found[1] == direct(queries, features, keys, k)).all()
+    assert sum(distances.size for distances in measured) < 0.2 * len(queries) * len(features)
