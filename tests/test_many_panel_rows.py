@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 
 from simwatch.models.knn import TrainingPart
+from simwatch.operators import panel
 
 
 def test_neighbours_within_one_card_are_found_by_few_comparisons():
@@ -18,3 +19,12 @@ def test_neighbours_within_one_card_are_found_by_few_comparisons():
     away = np.array([((features - query) ** 2).sum(1) for query in queries])
     assert (found[1] == np.array([keys[np.lexsort((keys, row))[:k]] for row in away])).all()
     assert compared < 0.06 * len(queries) * len(features)
+
+
+def test_rows_of_one_card_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 100)
+    one_task = spark.range(0, 1000, 1, 1).selectExpr("'card' AS iccid", "id AS d1_data_total")
+    stored = panel.stored_panel(one_task)
+    sizes = stored.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) < 200
+    assert sorted(r.d1_data_total for r in stored.collect()) == list(range(1000))
