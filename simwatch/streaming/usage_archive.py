@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from simwatch.functions.parsing import field, to_int, to_long
 from simwatch.sources.layouts import USAGE_LAYOUTS, Layout
 from simwatch.sources.lines import file_feed
-from simwatch.sources.records import parse_lines, rejected_lines
+from simwatch.sources.records import parse_lines
 from simwatch.streaming.usage_totals import stream_delivered_lines
 
 FIELDS = {"record_id": "string", "iccid": "string", "account_id": "string", "sim_state": "string", "received_at": "string",
@@ -32,30 +32,33 @@ LINES = f"{REPEATS}, {', '.join(f'{name} {kind}' for name, kind in FIELDS.items(
 NUMBERS = {"int": to_int, "bigint": to_long}
 
 
-def _distinct_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Well-formed lines of one feed, each once, in the archive's columns."""
+def _arrived_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Lines of one feed in the archive's columns, parsed once: well-formed ones each once, with ``rejected`` null, all others as delivered."""
     places = {name.removesuffix("_text"): position for position, name, _ in layout.fields}
     typed = [(NUMBERS.get(kind, lambda text: text)(field(F.col("fields"), places[name])) if name in places else F.lit(None).cast(kind)).alias(name)
              for name, kind in FIELDS.items()]
-    records = parse_lines(lines, layout).where("reason IS NULL").select(
-        F.lit(layout.feed).alias("feed"), F.unhex(F.sha2("line", 256)).alias("digest"), "day", *typed)
-    return (records.groupBy("feed", "digest", *FIELDS).agg(F.min("day").alias("day"), F.count(F.lit(1)).alias("copies"))
-            .select("feed", "digest", "day", "copies", *FIELDS))
+    # The number keeps equal rejected lines apart.
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line", "reason", F.monotonically_increasing_id().alias("number")))
+    records = parse_lines(lines, layout).select(
+        F.lit(layout.feed).alias("feed"), F.unhex(F.sha2("line", 256)).alias("digest"), "day", *typed, rejected.alias("rejected"))
+    return (records.groupBy("feed", "digest", *FIELDS, "rejected").agg(F.min("day").alias("day"), F.count(F.lit(1)).alias("copies"))
+            .select("feed", "digest", "day", "copies", *FIELDS, "rejected"))
 
 
 def archive_batch(lines: DataFrame, archive: str, batch: int) -> None:
     """Add one batch of delivered lines to the archive; a second call with the same lines and number changes nothing."""
     spark = lines.sparkSession
-    feeds = [(lines.where(file_feed("file_name") == layout.feed), layout) for layout in USAGE_LAYOUTS]
-    arrived = reduce(DataFrame.unionByName, [_distinct_lines(own, layout) for own, layout in feeds]).persist(StorageLevel.MEMORY_AND_DISK)
+    feeds = [_arrived_lines(lines.where(file_feed("file_name") == layout.feed), layout) for layout in USAGE_LAYOUTS]
+    arrived = reduce(DataFrame.unionByName, feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    records = arrived.where("rejected IS NULL").drop("rejected")
     known = (spark.read.schema(f"{LINES}, batch long").parquet(f"{archive}/lines").where(F.col("batch") < batch)
              .select("feed", "digest"))
-    arrived.join(known, ["feed", "digest"], "left_anti").write.mode("overwrite").parquet(f"{archive}/lines/batch={batch}")
-    (arrived.join(known, ["feed", "digest"], "left_semi").select("feed", "digest", "day", "copies")
+    records.join(known, ["feed", "digest"], "left_anti").write.mode("overwrite").parquet(f"{archive}/lines/batch={batch}")
+    (records.join(known, ["feed", "digest"], "left_semi").select("feed", "digest", "day", "copies")
      .write.mode("overwrite").parquet(f"{archive}/repeats/batch={batch}"))
+    (arrived.where("rejected IS NOT NULL").select("feed", "day", "rejected.file_name", "rejected.line", "rejected.reason")
+     .write.mode("overwrite").parquet(f"{archive}/rejected/batch={batch}"))
     arrived.unpersist()
-    rejected = reduce(DataFrame.unionByName, [rejected_lines(own, layout) for own, layout in feeds])
-    rejected.write.mode("overwrite").parquet(f"{archive}/rejected/batch={batch}")
 
 
 def start_usage_archive(spark: SparkSession, source: str, archive: str, checkpoint: str, available_now: bool = True,

@@ -48,3 +48,21 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     for number in (0, 0, 1, 1):
         archive_batch(batches[number], archive, number)
     assert rows(spark, archive) == WHOLE
+
+
+def test_a_batch_reads_its_lines_once_per_feed(spark, tmp_path):
+    archive, read = str(tmp_path / "archive"), spark.sparkContext.accumulator(0)
+    start_usage_archive(spark, str(tmp_path), archive, str(tmp_path / "progress")).stop()
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    names = [(name, line) for name, lines in FILES.items() for line in lines]
+    archive_batch(spark.createDataFrame(names, "file_name string, line string").mapInPandas(counted, "file_name string, line string"), archive, 0)
+    assert read.value == 3 * len(names)
+    assert rows(spark, archive) == WHOLE
+    rejected = spark.read.parquet(f"{archive}/rejected").select("feed", "day", "file_name", "line", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [("DataUsage", SECOND, "P_20240303_DataUsage_0.txt", "short|line", "short"),
+                                            ("DataUsage", dt.date(2024, 3, 3), "P_20240304_DataUsage_0.txt", "", "short")]
