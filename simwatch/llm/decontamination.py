@@ -27,6 +27,8 @@ STEPS, SAMPLED, WALKS = 64, 14, 6
 LONG_WORD = 20
 #: Items are looked for in blocks of at most so many bytes, and texts in pieces of this size.
 ITEM_BYTES, PIECE = 8 << 20, 1 << 20
+#: Walks taken side by side, few enough for the processor's cache.
+TOGETHER = 1 << 13
 
 
 def normalised(text: str | None) -> bytes:
@@ -73,13 +75,29 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def double_steps(rules: np.ndarray, sampled: set[int]) -> list[tuple[np.ndarray, np.ndarray | None]]:
+    """A walk two steps at a time: for each pair of letters ahead, how far both steps lead and the letters sampled on them.
+
+    The first letter of a pair is its lower byte.  Without a sample on either step there is None.
+    """
+    first, second = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
+    steps = []
+    for step in range(0, len(rules), 2):
+        moved = rules[step][first]
+        then = np.where(moved == 1, second, first)
+        seen = first * (step in sampled) + (then << 8) * (step + 1 in sampled)
+        moves = (moved + rules[step + 1][then]).astype(np.uint8)
+        steps.append((moves, seen.astype(np.uint16) if sampled & {step, step + 1} else None))
+    return steps
+
+
 class ItemFinder:
     """The items' sampled walks, and the search for items in texts."""
 
     def __init__(self, items: list[tuple[int, str | None]], seed: int = 0):
         random = np.random.default_rng(seed)
-        self.rules = random.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int32)
-        self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(WALKS)]
+        rules = random.integers(0, 2, (WALKS, STEPS, 256))
+        self.walks = [double_steps(own, set(random.choice(STEPS, SAMPLED, replace=False).tolist())) for own in rules]
         wanted = [(k, text) for k, t in items if (text := normalised(t))]
         self.ids, self.items = [k for k, _ in wanted], dict(enumerate(text for _, text in wanted))
         self.places: dict[int, set[tuple[int, int]]] = defaultdict(set)
@@ -102,14 +120,19 @@ class ItemFinder:
 
     def walked(self, letters: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
         """A number for the letters sampled on the walk from each start, and where the walks end."""
-        at, keys = starts.astype(np.int64), np.full(len(starts), walk + 1, np.uint64)
-        for step in range(STEPS):
-            letter = letters[at]
-            if step in self.samples[walk]:
-                keys = (keys ^ letter) * np.uint64(0x9E3779B97F4A7C15)
-                keys ^= keys >> np.uint64(29)
-            at += self.rules[walk, step][letter]
-        return keys, at
+        pairs = letters.astype(np.uint16)
+        pairs[:-1] |= pairs[1:] << 8
+        every, ends = np.full(len(starts), walk + 1, np.uint64), starts.astype(np.int64)
+        for begin in range(0, len(starts), TOGETHER):
+            at, keys = ends[begin:begin + TOGETHER], every[begin:begin + TOGETHER]
+            for moves, seen in self.walks[walk]:
+                pair = pairs.take(at, mode="clip").astype(np.intp)
+                if seen is not None:
+                    keys ^= seen.take(pair, mode="clip")
+                    keys *= np.uint64(0x9E3779B97F4A7C15)
+                    keys ^= keys >> np.uint64(29)
+                at += moves.take(pair, mode="clip")
+        return every, ends
 
     def find(self, texts: list[str | None]) -> list[list[dict[str, int]]]:
         """The items in each text, with the fewest edits at which each was found."""
